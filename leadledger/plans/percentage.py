@@ -19,7 +19,7 @@ from ..functions.core import MONEY, RATE, canonical_id, money, round_money, utc_
 from ..operators.matching import latest_per_key
 from ..sources.tables import Tables
 from .leads import prepare_leads
-from .periods import as_period, latest_month
+from .periods import resolve
 
 
 def conform_loan_statement_df(raw: DataFrame) -> DataFrame:
@@ -162,14 +162,10 @@ LEDGER_COLUMNS = ["contract_no", "lead_id", "phone_number", "band", "product_ban
                   "commission", "fee_rate", "recomputed_fee", "variance", "status"]
 
 
-def default_period(t: Tables) -> _dt.date:
-    return latest_month(t.loan_disbursals, "statement_month")
-
-
 def recon_percentage_loans(spark: SparkSession, data_dir: str, period=None) -> DataFrame:
     """Reconcile the percentage lender for one month (default: its latest statement month)."""
     t = Tables(spark, data_dir)
-    p = as_period(period) if period is not None else default_period(t)
+    p = resolve(t, period)
     return recon_percentage_loans_df(t.leads, t.loan_disbursals, p).select(*LEDGER_COLUMNS)
 
 
@@ -201,5 +197,5 @@ def fee_variance_df(ledger: DataFrame) -> DataFrame:
 def fee_variance(spark: SparkSession, data_dir: str, period=None) -> DataFrame:
     """Recomputed less billed fee of the percentage lender per band and product, with a grand total."""
     t = Tables(spark, data_dir)
-    p = as_period(period) if period is not None else default_period(t)
+    p = resolve(t, period)
     return fee_variance_df(recon_percentage_loans_df(t.leads, t.loan_disbursals, p))

@@ -1,8 +1,9 @@
 """Choosing the billing period.
 
 A period is the first day of a calendar month.  When a caller names none,
-a job bills the latest month its partner's statement covers: one aggregate
-over a single pruned column, returned to the driver as a scalar.
+jobs close the month of our latest lead (UTC creation month): one aggregate
+over a single pruned column, returned to the driver as a scalar, so every
+partner's job closes the same month.
 """
 
 from __future__ import annotations
@@ -32,3 +33,15 @@ def as_period(value) -> _dt.date:
     if isinstance(value, _dt.datetime):
         return _dt.date(value.year, value.month, 1)
     return first_of_month(value)
+
+
+def close_month(leads: DataFrame) -> _dt.date:
+    """The default period: UTC month of the latest lead creation."""
+    from ..functions.core import utc_day
+
+    return latest_month(leads, utc_day("created_at"))
+
+
+def resolve(tables, period) -> _dt.date:
+    """The given period as a month start, or the default close month of the tables."""
+    return as_period(period) if period is not None else close_month(tables.leads)

@@ -28,23 +28,28 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], payload: list[str]
     return best.select(F.col(key), *[F.col("_best")[c].alias(prefix + c) for c in order + [p for p in payload if p not in order]])
 
 
-def waterfall(left: DataFrame, right: DataFrame, tiers: list[tuple[str, Column]], key: str,
+def waterfall(left: DataFrame, right: DataFrame, tiers: list[tuple[str, str, str]], key: str,
               right_cols: list[str], tier_col: str = "match_tier") -> DataFrame:
     """Match `left` rows tier by tier: a row matched in a tier takes every right row
     that matches there and is not offered to later tiers; the residue appears once
     with null right columns and tier 'none'.
 
-    `tiers` is a list of (name, join condition).  `key` identifies a left row."""
+    `tiers` is a list of (name, left key column, right key column); null keys never
+    match.  `key` identifies a left row.  Each later tier only joins the rows the
+    earlier tiers left over."""
     remaining = left
     parts = []
-    for name, cond in tiers:
-        matched = remaining.join(right, cond, "inner").select(
-            *[remaining[c] for c in remaining.columns], *[right[c] for c in right_cols]
-        ).withColumn(tier_col, F.lit(name))
+    for name, lcol, rcol in tiers:
+        r = right.select(F.col(rcol).alias("_wf_key"), *[F.col(c) for c in right_cols]).filter(
+            F.col("_wf_key").isNotNull()
+        )
+        l = remaining.withColumn("_wf_key", F.col(lcol)).filter(F.col("_wf_key").isNotNull())
+        matched = l.join(r, "_wf_key", "inner").drop("_wf_key").withColumn(tier_col, F.lit(name))
         parts.append(matched)
         remaining = remaining.join(matched.select(key).distinct(), key, "left_anti")
+    types = {f.name: f.dataType for f in right.schema.fields}
     residue = remaining.select(
-        *remaining.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
+        *remaining.columns, *[F.lit(None).cast(types[c]).alias(c) for c in right_cols]
     ).withColumn(tier_col, F.lit("none"))
     out = parts[0]
     for p in parts[1:] + [residue]:

@@ -180,8 +180,8 @@ def latest_send_day_per_phone_df(leads: DataFrame, bank_codes=rules.TIER_BANKS)
     df = eligible_tier_leads(leads, bank_codes)
     last = df.groupBy("phone_number").agg(F.max("sent_day").alias("sent_day"))
     df = df.join(last, ["phone_number", "sent_day"], "left_semi")
-    return df.select("phone_number", "lead_id", "sent_day", "bound_code", F.col("score_used").alias("score"),
-                     "nid", "sent_at", "bank_code")
+    return df.select("phone_number", "lead_id", "sent_day", "bound_code", "score", "nid", "sent_at", "bank_code",
+                     "created_at")
 
 
 def latest_send_day_per_phone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,18 +183,22 @@ def disbursals_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the monthly ledger
 
 def recon_multichannel_df(leads: DataFrame, lead_feedback: DataFrame, disbursal_statement: DataFrame,
-                          period: _dt.date) -> DataFrame:
+                          period: _dt.date | None) -> DataFrame:
     """Qualified carrier-A verdicts (per-lead fee) and windowed disbursals (statement fee) of
     the month, each with its lead's carrier, sender and score range."""
-    fb = feedback_rows(lead_feedback.filter(F.col("month") == F.lit(period)).distinct()).filter(
+    fb_src = lead_feedback if period is None else lead_feedback.filter(F.col("month") == F.lit(period))
+    ds_src = disbursal_statement if period is None else disbursal_statement.filter(
+        F.col("statement_month") == F.lit(period)
+    )
+    fb = feedback_rows(fb_src.distinct()).filter(
         (F.col("telco") == rules.TELCO_A) & (F.col("verdict") == "Y")
     ).select(
+        F.col("month").alias("period"),
         F.lit("lead").alias("source"), "lead_key", F.lit(None).cast(MONEY).alias("loan_amount"),
         F.lit(None).cast(MONEY).alias("statement_fee"), F.lit(None).cast("timestamp").alias("disbursed_at"),
     )
-    ds = disbursals_in_window_df(
-        disbursal_statement.filter(F.col("statement_month") == F.lit(period)).distinct()
-    ).select(
+    ds = disbursals_in_window_df(ds_src.distinct()).select(
+        F.col("statement_month").alias("period"),
         F.lit("disbursal").alias("source"), canonical_id("lead_id").alias("lead_key"), "loan_amount",
         F.col("fee_non_vat").alias("statement_fee"), F.col("disbursed_date").alias("disbursed_at"),
     )
@@ -209,7 +213,8 @@ def recon_multichannel_df(leads: DataFrame, lead_feedback: DataFrame, disbursal_
     return j.select(
         "source", "lead_id", "telco_code", "sender", "score_range", "loan_amount",
         fee.alias("fee"), with_vat(fee, 0).alias("fee_with_vat"),
-        "lead_key", utc_day("disbursed_at").alias("disbursed_date"),
+        "lead_key", utc_day("disbursed_at").alias("disbursed_date"), "period", "phone_number", "nid",
+        "channel_v2",
     )
 
 

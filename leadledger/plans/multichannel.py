@@ -86,19 +86,37 @@ def feedback_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedback_counts_by_month_df(Tables(spark, data_dir).lead_feedback)
 
 
-def latest_feedback_per_lead_df(lead_feedback: DataFrame) -> DataFrame:
-    """Per lead, the verdict of its newest file: true wins over false over null within
-    that file, and the reason is the smallest non-null reason of the chosen verdict.
-    Two aggregates (lead-month, then lead), both combined map-side."""
+def feedback_month_partials(lead_feedback: DataFrame) -> DataFrame:
+    """Per (lead, file month): which verdicts occur, the smallest reason of each, and the
+    smallest carrier.  Every field combines associatively (max / min), so partials of
+    any split of the rows merge into the partials of the whole."""
     f = feedback_rows(lead_feedback).filter(F.col("lead_key").isNotNull())
-    per_month = f.groupBy("lead_key", "month").agg(
-        F.max(F.col("verdict") == "Y").alias("any_true"),
-        F.max(F.col("verdict") == "N").alias("any_false"),
-        F.min(F.when(F.col("verdict") == "Y", F.col("reason"))).alias("reason_true"),
-        F.min(F.when(F.col("verdict") == "N", F.col("reason"))).alias("reason_false"),
-        F.min(F.when(F.col("verdict").isNull(), F.col("reason"))).alias("reason_null"),
-        F.min("telco").alias("telco"),
-    )
+    return f.groupBy("lead_key", "month").agg(*_partial_aggs(
+        F.col("verdict") == "Y", F.col("verdict") == "N",
+        F.when(F.col("verdict") == "Y", F.col("reason")), F.when(F.col("verdict") == "N", F.col("reason")),
+        F.when(F.col("verdict").isNull(), F.col("reason")), F.col("telco"), F.lit(1),
+    ))
+
+
+def _partial_aggs(any_true, any_false, reason_true, reason_false, reason_null, telco, rows):
+    return [
+        F.max(any_true).alias("any_true"), F.max(any_false).alias("any_false"),
+        F.min(reason_true).alias("reason_true"), F.min(reason_false).alias("reason_false"),
+        F.min(reason_null).alias("reason_null"), F.min(telco).alias("telco"), F.sum(rows).alias("rows"),
+    ]
+
+
+def merge_month_partials(partials: DataFrame) -> DataFrame:
+    """Merge partials of the same (lead, month) coming from different batches."""
+    return partials.groupBy("lead_key", "month").agg(*_partial_aggs(
+        F.col("any_true"), F.col("any_false"), F.col("reason_true"), F.col("reason_false"),
+        F.col("reason_null"), F.col("telco"), F.col("rows"),
+    ))
+
+
+def latest_from_partials(per_month: DataFrame) -> DataFrame:
+    """Each lead's verdict from its newest month: true wins over false over null, and the
+    reason is the smallest non-null reason of the chosen verdict."""
     qualified = F.when(F.col("any_true"), F.lit(True)).when(F.col("any_false"), F.lit(False))
     reason = F.when(F.col("any_true"), F.col("reason_true")).when(F.col("any_false"), F.col("reason_false")).otherwise(
         F.col("reason_null")
@@ -116,6 +134,12 @@ def latest_feedback_per_lead_df(lead_feedback: DataFrame) -> DataFrame:
     )
 
 
+def latest_feedback_per_lead_df(lead_feedback: DataFrame) -> DataFrame:
+    """Per lead, the verdict of its newest file.  Two aggregates (lead-month, then lead),
+    both combined map-side."""
+    return latest_from_partials(feedback_month_partials(lead_feedback))
+
+
 def latest_feedback_per_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's verdict from its newest feedback file, so late restatements replace earlier ones."""
     return latest_feedback_per_lead_df(Tables(spark, data_dir).lead_feedback)

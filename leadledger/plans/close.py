@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions.core import MONEY, add_months, canonical_id, utc_day, with_vat
-from ..sources.sinks import append_new_keys, read_csv_by_period, replace_periods, table_exists, write_csv_by_period
+from ..sources.sinks import (
+    append_new_keys, read_csv_by_period, replace_period, replace_periods, table_exists, write_csv_by_period,
+)
 from ..sources.storage import work_dir
 from ..sources.tables import Tables
 from . import cards, esign, multichannel, percentage, tiered
@@ -50,7 +52,7 @@ def publish_period_report(spark: SparkSession, data_dir: str, period=None, path:
     cols = ["period", "contract_no", "lead_id", "recomputed_fee", "status"]
     for _ in range(runs):
         ledger = percentage.recon_percentage_loans_df(t.leads, t.loan_disbursals, p)
-        replace_periods(ledger.withColumn("period", F.lit(p)).select(*cols), out)
+        replace_period(ledger.select(*cols[1:]), out, p)
     return spark.read.parquet(out).filter(F.col("period") == F.lit(p)).select(*cols)
 
 
@@ -138,7 +140,7 @@ def common_loan_ledger(spark: SparkSession, data_dir: str, period=None, path: st
     t = Tables(spark, data_dir)
     p = resolve(t, period)
     out = path or work_dir(spark, "common_loan_ledger")
-    replace_periods(common_loan_ledger_df(t, p).withColumn("period", F.lit(p)), out)
+    replace_period(common_loan_ledger_df(t, p).drop("period"), out, p)
     return spark.read.parquet(out).filter(F.col("period") == F.lit(p)).select(*COMMON_COLUMNS)
 
 
@@ -282,8 +284,8 @@ def run_monthly_close(spark: SparkSession, data_dir: str, period=None, path: str
             continue
         if stop_after is not None and published >= stop_after:
             break
-        replace_periods(build(t, p).withColumn("period", F.lit(p)), f"{out}/{job}")
-        rows = spark.read.parquet(f"{out}/{job}").filter(F.col("period") == F.lit(p)).count()
+        target = replace_period(build(t, p), f"{out}/{job}", p)
+        rows = spark.read.parquet(target).count()
         record = spark.createDataFrame([(job, p, rows, "done")], "job STRING, period DATE, rows BIGINT, status STRING")
         append_new_keys(record, manifest, ["job", "period"])
         published += 1

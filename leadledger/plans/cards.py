@@ -371,6 +371,12 @@ def card_issuance_summary_df(issuance: DataFrame) -> DataFrame:
     )
 
 
+def card_issuance_summary(spark: SparkSession, data_dir: str, period=None) -> DataFrame:
+    """Issued cards and commission of the month by channel and card class."""
+    t = Tables(spark, data_dir)
+    return card_issuance_summary_df(recon_card_issuance_df(t.applications, t.cards, t.leads, resolve(t, period)))
+
+
 # ---------------------------------------------------------------- drop-off billing
 
 def qualifying_pushes(pushes: DataFrame) -> DataFrame:

@@ -263,13 +263,82 @@ CLOSE_JOBS = {
 }
 
 
+def _percentage_extras(t: Tables, p: _dt.date) -> dict[str, DataFrame]:
+    stmt = t.loan_disbursals.filter(F.col("statement_month") == F.lit(p))
+    ledger = percentage.recon_percentage_loans_df(t.leads, t.loan_disbursals, p)
+    return {
+        "quarantine": percentage.conform_loan_statement_df(stmt).filter(~F.col("is_valid")),
+        "unmatched": ledger.filter(F.col("status") == "unmatched").select(*percentage.LEDGER_COLUMNS),
+        "band_summary": percentage.fee_variance_df(ledger),
+    }
+
+
+def _multichannel_extras(t: Tables, p: _dt.date) -> dict[str, DataFrame]:
+    unknown = multichannel.unknown_statement_leads_df(
+        t.leads, t.loan_disbursals.limit(0), t.lead_feedback, t.disbursal_statement
+    ).filter(F.col("month") == F.lit(p))
+    return {
+        "unknown_ids": unknown,
+        "duplicate_ids": multichannel.duplicate_statement_rows_df(t.lead_feedback, p),
+        "carrier_report": multichannel.carrier_feedback_report_df(t.leads, t.lead_feedback, t.disbursal_statement, p),
+        "fee_summary": multichannel.multichannel_fee_summary_df(
+            multichannel.recon_multichannel_df(t.leads, t.lead_feedback, t.disbursal_statement, p)),
+    }
+
+
+def _tiered_extras(t: Tables, p: _dt.date) -> dict[str, DataFrame]:
+    ledger = tiered.recon_tiered_products_df(t.leads, t.product_statement, p)
+    per = ledger.groupBy("statement_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("lead_id").isNull()).alias("unmatched")
+    )
+    rate = F.bround(F.col("unmatched").cast("decimal(20,0)") / F.col("rows"), 6).cast("decimal(9,6)")
+    return {
+        "unmatched_rate": per.select("statement_month", "rows", "unmatched", rate.alias("rate"),
+                                     (rate < F.lit(rules.UNMATCHED_RATE_LIMIT)).alias("passed")),
+        "band_violations": tiered.band_violations_df(ledger),
+        "fee_summary": tiered.tiered_fee_summary_df(ledger),
+    }
+
+
+def _activation_extras(t: Tables, p: _dt.date) -> dict[str, DataFrame]:
+    ledger = cards.recon_card_activation_df(t.applications, t.cards, t.offers, t.leads, p)
+    return {
+        "missing_keys": ledger.filter(F.col("lead_id").isNull() | F.col("lead_phone_number").isNull())
+        .select(*cards.ACTIVATION_COLUMNS, "lead_phone_number"),
+        "gateway_trace": cards.trace_gateway_ids_df(t.gateway_requests, t.leads, t.offers).join(
+            ledger.select("telco_lead_id").distinct(), "telco_lead_id", "left_semi"),
+        "by_carrier": cards.route_ledger_by_carrier_df(ledger),
+        "cycle_summary": cards.activation_cycle_summary_df(ledger),
+    }
+
+
+CLOSE_EXTRAS = {
+    "recon_percentage_loans": _percentage_extras,
+    "recon_multichannel": _multichannel_extras,
+    "recon_tiered_products": _tiered_extras,
+    "recon_card_activation": _activation_extras,
+    "recon_minimum_fee_cohort": lambda t, p: {
+        "excluded_but_activated": cards.excluded_but_activated_df(t.applications, t.cards)},
+    "recon_card_issuance": lambda t, p: {
+        "summary": cards.card_issuance_summary_df(cards.recon_card_issuance_df(t.applications, t.cards, t.leads, p))},
+    "recon_esign": lambda t, p: {
+        "one_sided_duplicates": esign.one_sided_duplicates_df(t.esignatures, t.vendor_signatures, p),
+        "monthly_counts": esign.esign_monthly_counts_df(t.esignatures, t.vendor_signatures),
+    },
+}
+
+
 def run_monthly_close(spark: SparkSession, data_dir: str, period=None, path: str | None = None,
                       stop_after: int | None = None) -> DataFrame:
     """Run every partner reconciliation for one month and publish each output once.
 
-    Each job's output goes to `<path>/<job>` as the period's partition (replacing an
-    earlier copy); completion is recorded per (job, period) in `<path>/_manifest`, and
-    a rerun or a resumed run skips jobs already recorded.  `stop_after` stops after
+    Each job's output goes to `<path>/<job>` as the period's partition, and its side
+    outputs (quarantine, exceptions, summaries) to `<path>/<job>__<name>`, each
+    replacing an earlier copy of the period.  Completion is recorded per (job, period)
+    in `<path>/_manifest` after all of a job's outputs are written; a rerun or a
+    resumed run skips recorded jobs and redoes a job that stopped half-way, which is
+    safe because every write replaces its period.  The drop-off job also appends its
+    cards to `<path>/dropoff_history`, billing each card once.  `stop_after` stops after
     that many newly published jobs, to exercise a resume."""
     t = Tables(spark, data_dir)
     p = resolve(t, period)
@@ -286,6 +355,13 @@ def run_monthly_close(spark: SparkSession, data_dir: str, period=None, path: str
             break
         target = replace_period(build(t, p), f"{out}/{job}", p)
         rows = spark.read.parquet(target).count()
+        for name, side in CLOSE_EXTRAS.get(job, lambda t, p: {})(t, p).items():
+            replace_period(side, f"{out}/{job}__{name}", p)
+        if job == "recon_dropoff":
+            history = f"{out}/dropoff_history"
+            billed = spark.read.parquet(history) if table_exists(spark, history) else None
+            month = cards.recon_dropoff_df(t.applications, t.cards, t.pushes, p, billed)
+            append_new_keys(month.select("card_no", "application_id", "period", "fee"), history, ["card_no"])
         record = spark.createDataFrame([(job, p, rows, "done")], "job STRING, period DATE, rows BIGINT, status STRING")
         append_new_keys(record, manifest, ["job", "period"])
         published += 1

@@ -240,10 +240,10 @@ def sent_leads_by_band(spark: SparkSession, data_dir: str, bank_code: str = rule
 
 
 def placeholder_phones(leads: DataFrame, threshold: int = rules.PLACEHOLDER_PHONE_LEADS) -> DataFrame:
-    """Phones carried by more than `threshold` leads over the whole log (at most
+    """Phones carried by more than `threshold` sent leads over the whole log (at most
     rows/threshold of them; AQE broadcasts the list when its measured size allows)."""
     return (
-        leads.filter(F.col("phone_number").isNotNull())
+        leads.filter(F.col("phone_number").isNotNull() & F.col("sent_at").isNotNull())
         .groupBy("phone_number").agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > threshold)
         .select("phone_number")

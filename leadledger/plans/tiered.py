@@ -19,7 +19,7 @@ from ..functions.core import MONEY, blank_to_null, money, net_of_vat, utc_day
 from ..functions.phones import normalise_phone
 from ..operators.matching import two_way, waterfall
 from ..sources.tables import Tables
-from .leads import latest_send_day_per_phone_df, prepare_leads
+from .leads import latest_send_day_per_phone_df, placeholder_phones, prepare_leads
 from .periods import resolve
 
 
@@ -82,6 +82,12 @@ def match_by_phone_then_nid_df(leads: DataFrame, product_statement: DataFrame,
     """Waterfall match of distinct contracts: every lead on the same phone, else every
     lead with the same national id, else one residue row."""
     s = statement_keys(product_statement, period)
+    # A placeholder phone identifies nobody: it takes part in no phone match, so a
+    # contract on it cannot pair with the large share of leads carrying it.
+    flagged = placeholder_phones(leads).select(F.col("phone_number").alias("_ph_flag"))
+    s = s.join(flagged, s["_phone"] == flagged["_ph_flag"], "left").withColumn(
+        "_phone", F.when(F.col("_ph_flag").isNull(), F.col("_phone"))
+    ).drop("_ph_flag")
     l = tier_leads(leads).select(
         F.col("lead_id"), F.col("phone_number").alias("_l_phone"), F.col("nid").alias("_l_nid"),
         F.col("sent_at").alias("lead_sent_at"),

@@ -115,3 +115,20 @@ def first_of_month(d: _dt.date) -> _dt.date:
 
 def month_lit(d: _dt.date) -> Column:
     return F.lit(first_of_month(d))
+
+
+def billing_period(day: Column | str, lag_days: int = 0) -> Column:
+    """Billing month of a day under a lender's lag rule: the month of (day - lag_days),
+    returned as a struct of period (first day), period_end, prior_1 and prior_2 (the
+    first days of the two calendar months before)."""
+    d = F.col(day) if isinstance(day, str) else day
+    period = F.trunc(F.date_sub(d, lag_days), "month")
+    return F.struct(
+        period.alias("period"), F.last_day(period).alias("period_end"),
+        F.add_months(period, -1).alias("prior_1"), F.add_months(period, -2).alias("prior_2"),
+    )
+
+
+def month_span(first: Column, last: Column) -> Column:
+    """12 x year difference + month difference, ignoring the day."""
+    return ((F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)).cast("int")

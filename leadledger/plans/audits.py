@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions import attributes as A
-from ..functions.core import blank_to_null, canonical_id
+from ..functions.core import billing_period, blank_to_null, canonical_id
 from ..sources.tables import Tables
 from .leads import prepare_leads
 
@@ -56,11 +56,11 @@ def loan_statement_period_bounds_df(loan_disbursals: DataFrame) -> DataFrame:
     d = loan_disbursals.distinct().withColumn("_d", F.try_to_date(F.col("disbursed_date"), "yyyy-MM-dd")).filter(
         F.col("_d").isNotNull()
     )
-    period = F.trunc("_d", "month")
+    b = billing_period("_d")
     return d.select(
-        "contract_no", period.alias("period"), F.last_day("_d").alias("period_end"),
-        F.add_months(period, -1).alias("prior_1"), F.add_months(period, -2).alias("prior_2"),
-        (period == F.col("statement_month")).alias("in_statement"),
+        "contract_no", b["period"].alias("period"), b["period_end"].alias("period_end"),
+        b["prior_1"].alias("prior_1"), b["prior_2"].alias("prior_2"),
+        (b["period"] == F.col("statement_month")).alias("in_statement"),
     )
 
 

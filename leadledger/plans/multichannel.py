@@ -16,6 +16,7 @@ from ..functions import attributes as A
 from ..functions.core import MONEY, canonical_id, money, upper_trim, utc_day, with_vat
 from ..functions.words import format_money
 from ..operators.sequence import number_rows
+from ..operators.shaping import with_total
 from ..sources.tables import Tables
 from .leads import prepare_leads
 from .periods import resolve
@@ -253,17 +254,13 @@ def recon_multichannel(spark: SparkSession, data_dir: str, period=None) -> DataF
 
 
 def multichannel_fee_summary_df(ledger: DataFrame) -> DataFrame:
-    def measures(df):
-        return df.agg(
-            F.count(F.lit(1)).alias("total_leads"),
-            F.count(F.lit(1)).alias("qualified_leads"),
-            F.sum("loan_amount").cast(MONEY).alias("loan_amount"),
-            F.coalesce(F.sum("fee"), F.lit(0)).cast(MONEY).alias("fee_non_vat"),
-        )
-
-    per = measures(ledger.groupBy("score_range"))
-    total = measures(ledger).select(F.lit("TOTAL").alias("score_range"), "*")
-    return per.unionByName(total).withColumn("fee_with_vat", with_vat(F.col("fee_non_vat"), 0))
+    g = with_total(ledger, ["score_range"], [
+        F.count(F.lit(1)).alias("total_leads"),
+        F.count(F.lit(1)).alias("qualified_leads"),
+        F.sum("loan_amount").cast(MONEY).alias("loan_amount"),
+        F.coalesce(F.sum("fee"), F.lit(0)).cast(MONEY).alias("fee_non_vat"),
+    ])
+    return g.withColumn("fee_with_vat", with_vat(F.col("fee_non_vat"), 0))
 
 
 def multichannel_fee_summary(spark: SparkSession, data_dir: str, period=None) -> DataFrame:

@@ -17,6 +17,7 @@ from .. import rules
 from ..functions import attributes as A
 from ..functions.core import MONEY, RATE, canonical_id, money, round_money, utc_day, with_vat
 from ..operators.matching import latest_per_key
+from ..operators.shaping import with_total
 from ..sources.tables import Tables
 from .leads import prepare_leads
 from .periods import resolve
@@ -171,20 +172,13 @@ def recon_percentage_loans(spark: SparkSession, data_dir: str, period=None) -> D
 
 def fee_variance_df(ledger: DataFrame) -> DataFrame:
     """Per (band, product) sums of the ledger, plus one grand-total row; labels are never summed."""
-    g = ledger.groupBy("band", "product_name").agg(
+    g = with_total(ledger, ["band", "product_name"], [
         F.count(F.lit(1)).alias("disbursals"),
         F.sum("loan_amount").alias("loan_amount"),
         F.sum("recomputed_fee").alias("recomputed_fee"),
         F.sum("commission").alias("billed_fee"),
-    )
-    total = ledger.agg(
-        F.count(F.lit(1)).alias("disbursals"),
-        F.sum("loan_amount").alias("loan_amount"),
-        F.sum("recomputed_fee").alias("recomputed_fee"),
-        F.sum("commission").alias("billed_fee"),
-    ).select(F.lit("TOTAL").alias("band"), F.lit("TOTAL").alias("product_name"), "*")
-    u = g.unionByName(total)
-    return u.select(
+    ])
+    return g.select(
         "band", "product_name", "disbursals",
         F.col("loan_amount").cast(MONEY).alias("loan_amount"),
         F.col("recomputed_fee").cast(MONEY).alias("recomputed_fee"),

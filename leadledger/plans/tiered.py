@@ -18,6 +18,7 @@ from ..functions import attributes as A
 from ..functions.core import MONEY, blank_to_null, money, net_of_vat, utc_day
 from ..functions.phones import normalise_phone
 from ..operators.matching import two_way, waterfall
+from ..operators.shaping import with_total
 from ..sources.tables import Tables
 from .leads import latest_send_day_per_phone_df, placeholder_phones, prepare_leads
 from .periods import resolve
@@ -234,13 +235,9 @@ def tiered_fee_summary_df(ledger: DataFrame) -> DataFrame:
         A.offer_receiver(F.col("bank_code"), F.col("bound_code"))
     )
     d = ledger.withColumn("receiver", receiver)
-    g = d.groupBy("receiver", "product_type").agg(F.count(F.lit(1)).alias("contracts"),
-                                                  F.sum("gross_fee").alias("gross_fee"))
-    total = d.agg(F.count(F.lit(1)).alias("contracts"), F.sum("gross_fee").alias("gross_fee")).select(
-        F.lit("TOTAL").alias("receiver"), F.lit("TOTAL").alias("product_type"), "contracts", "gross_fee"
-    )
-    u = g.unionByName(total)
-    return u.select("receiver", "product_type", "contracts", F.col("gross_fee").cast(MONEY).alias("gross_fee"),
+    g = with_total(d, ["receiver", "product_type"], [F.count(F.lit(1)).alias("contracts"),
+                                                     F.sum("gross_fee").alias("gross_fee")])
+    return g.select("receiver", "product_type", "contracts", F.col("gross_fee").cast(MONEY).alias("gross_fee"),
                     net_of_vat(F.col("gross_fee")).alias("net_fee"))
 
 

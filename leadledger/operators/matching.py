@@ -9,7 +9,7 @@ stays one row per key and is not sensitive to hot keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,33 +28,47 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], payload: list[str]
     return best.select(F.col(key), *[F.col("_best")[c].alias(prefix + c) for c in order + [p for p in payload if p not in order]])
 
 
+def _tier_keys(df: DataFrame, tiers: list[tuple[str, str]]) -> DataFrame:
+    """One row per (row, tier) whose key is not null: (_wf_rank, _wf_key) plus the row."""
+    keys = F.array(*[
+        F.struct(F.lit(rank).alias("r"), F.col(c).cast("string").alias("k")) for rank, (_, c) in enumerate(tiers)
+    ])
+    return df.withColumn("_wf", F.explode(keys)).filter(F.col("_wf.k").isNotNull()).select(
+        "*", F.col("_wf.r").alias("_wf_rank"), F.col("_wf.k").alias("_wf_key")
+    ).drop("_wf")
+
+
 def waterfall(left: DataFrame, right: DataFrame, tiers: list[tuple[str, str, str]], key: str,
-              right_cols: list[str], tier_col: str = "match_tier") -> DataFrame:
-    """Match `left` rows tier by tier: a row matched in a tier takes every right row
-    that matches there and is not offered to later tiers; the residue appears once
-    with null right columns and tier 'none'.
+              right_cols: list[str], tier_col: str = "match_tier", best_by: str | None = None) -> DataFrame:
+    """Match `left` rows tier by tier: a row matched in a tier takes every right row that
+    matches there and is not offered to later tiers; the residue appears once with null
+    right columns and tier 'none'.
 
     `tiers` is a list of (name, left key column, right key column); null keys never
-    match.  `key` identifies a left row.  Each later tier only joins the rows the
-    earlier tiers left over."""
-    remaining = left
-    parts = []
-    for name, lcol, rcol in tiers:
-        r = right.select(F.col(rcol).alias("_wf_key"), *[F.col(c) for c in right_cols]).filter(
-            F.col("_wf_key").isNotNull()
+    match and `key` identifies a left row.  All tiers are matched in one equi-join on
+    (tier, key value): both sides are exploded into one row per non-null tier key, so
+    each side is read and shuffled once.  The first tier that matches is then chosen
+    per left row with a window over that row's candidates, and the left join back keeps
+    the residue.  With `best_by`, only the candidate of the first tier with the largest
+    `best_by` value is kept, so each left row appears once."""
+    names = [t[0] for t in tiers]
+    lk = _tier_keys(left.select(key, *[t[1] for t in tiers]).dropDuplicates([key]), [(n, t[1]) for n, t in zip(names, tiers)])
+    rk = _tier_keys(right.select(*right_cols, *[t[2] for t in tiers if t[2] not in right_cols]),
+                    [(n, t[2]) for n, t in zip(names, tiers)])
+    cand = lk.select(key, "_wf_rank", "_wf_key").join(
+        rk.select("_wf_rank", "_wf_key", *right_cols), ["_wf_rank", "_wf_key"]
+    )
+    if best_by is None:
+        first = cand.withColumn("_wf_first", F.min("_wf_rank").over(Window.partitionBy(key))).filter(
+            F.col("_wf_rank") == F.col("_wf_first")
         )
-        l = remaining.withColumn("_wf_key", F.col(lcol)).filter(F.col("_wf_key").isNotNull())
-        matched = l.join(r, "_wf_key", "inner").drop("_wf_key").withColumn(tier_col, F.lit(name))
-        parts.append(matched)
-        remaining = remaining.join(matched.select(key).distinct(), key, "left_anti")
-    types = {f.name: f.dataType for f in right.schema.fields}
-    residue = remaining.select(
-        *remaining.columns, *[F.lit(None).cast(types[c]).alias(c) for c in right_cols]
-    ).withColumn(tier_col, F.lit("none"))
-    out = parts[0]
-    for p in parts[1:] + [residue]:
-        out = out.unionByName(p)
-    return out
+    else:
+        order = Window.partitionBy(key).orderBy(F.col("_wf_rank").asc(), F.col(best_by).desc())
+        first = cand.withColumn("_wf_n", F.row_number().over(order)).filter(F.col("_wf_n") == 1)
+    tier_name = F.element_at(F.array(*[F.lit(n) for n in names]), (F.col("_wf_rank") + 1).cast("int"))
+    matched = first.select(key, tier_name.alias(tier_col), *right_cols)
+    out = left.join(matched, key, "left")
+    return out.withColumn(tier_col, F.coalesce(F.col(tier_col), F.lit("none")))
 
 
 def two_way(ours: DataFrame, theirs: DataFrame, key: str, side_col: str = "side") -> DataFrame:

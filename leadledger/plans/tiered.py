@@ -115,13 +115,11 @@ def recon_tiered_products_df(leads: DataFrame, product_statement: DataFrame, per
         "bound_code", "score", "bank_code", "created_at",
     )
     tiers = [("phone", "_phone", "_l_phone"), ("nid", "_nid", "_l_nid")]
-    m = waterfall(s, l, tiers, "contract_no", ["lead_id", "bound_code", "score", "bank_code", "created_at"])
-    best = m.groupBy("contract_no").agg(
-        F.max(F.struct("lead_id", "bound_code", "score", "bank_code", "created_at")).alias("_lead"),
-        F.first("match_tier").alias("match_tier"),
+    j = waterfall(s, l, tiers, "contract_no", ["lead_id", "bound_code", "score", "bank_code", "created_at"],
+                  best_by="lead_id").drop("_phone", "_nid").withColumn("gross_fee", _gross_fee())
+    j = j.select("*", F.struct("lead_id", "bound_code", "score", "bank_code", "created_at").alias("_lead")).drop(
+        "lead_id", "bound_code", "score", "bank_code", "created_at"
     )
-    s1 = s.drop("_phone", "_nid")
-    j = s1.join(best, "contract_no").withColumn("gross_fee", _gross_fee())
     lead_product = A.offer_product_type(F.col("_lead.bound_code"))
     sale = (
         F.when(F.col("_lead.lead_id").isNull(), F.lit("lead_not_found"))

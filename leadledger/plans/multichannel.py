@@ -311,7 +311,7 @@ def carrier_feedback_report_df(leads: DataFrame, lead_feedback: DataFrame, disbu
     j = f.join(l, f["lead_key"] == l["lead_id"])
     prev_rows = feedback_rows(lead_feedback.filter(F.col("month") < F.lit(period))).filter(F.col("lead_key").isNotNull())
     prev = (
-        prev_rows.groupBy("lead_key", "month").agg(F.max(upper_trim("qualify")).alias("v"))
+        prev_rows.groupBy("lead_key", "month").agg(F.max("verdict").alias("v"))
         .groupBy("lead_key").agg(F.max(F.struct("month", "v")).alias("_p"))
         .select(F.col("lead_key").alias("_pk"), F.col("_p.v").alias("old_qualified"))
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.storage import checkpoint_dir
+from ..sources.storage import materialize
 
 
 def min_label_components(labels: DataFrame, edges: DataFrame, node_cols: list[str], key_col: str = "key",
@@ -21,9 +21,8 @@ def min_label_components(labels: DataFrame, edges: DataFrame, node_cols: list[st
     """`labels`: one row per node with its initial label (null = no label of its own).
     `edges`: (node columns, key).  Returns every node with the smallest label reachable
     from it through shared keys (null when no node of its component has a label)."""
-    checkpoint_dir(labels.sparkSession)
-    edges = edges.select(*node_cols, key_col).filter(F.col(key_col).isNotNull()).distinct().checkpoint(eager=True)
-    current = labels.select(*node_cols, label_col).checkpoint(eager=True)
+    edges = materialize(edges.select(*node_cols, key_col).filter(F.col(key_col).isNotNull()).distinct())
+    current = materialize(labels.select(*node_cols, label_col))
     for _ in range(max_rounds):
         key_label = (
             edges.join(current, node_cols).groupBy(key_col).agg(F.min(label_col).alias("_key_label"))
@@ -33,7 +32,8 @@ def min_label_components(labels: DataFrame, edges: DataFrame, node_cols: list[st
         nxt = current.join(reached, node_cols, "left").select(
             *node_cols, F.least(F.col(label_col), F.col("_reached")).alias(label_col),
             (~F.col(label_col).eqNullSafe(F.least(F.col(label_col), F.col("_reached")))).alias("_changed"),
-        ).checkpoint(eager=True)
+        )
+        nxt = materialize(nxt)
         changed = nxt.filter(F.col("_changed")).limit(1).count()
         current = nxt.drop("_changed")
         if changed == 0:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.storage import checkpoint_dir
+from ..sources.storage import checkpoint_dir, materialize
 
 
 def number_rows(df: DataFrame, order: list, name: str = "line_no", partitions: int | None = None) -> DataFrame:
@@ -20,10 +20,8 @@ def number_rows(df: DataFrame, order: list, name: str = "line_no", partitions: i
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (
-        df.repartitionByRange(n, *[k.asc_nulls_first() for k in keys])
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = materialize(
+        df.repartitionByRange(n, *[k.asc_nulls_first() for k in keys]).withColumn("_pid", F.spark_partition_id())
     )
     counts = sorted((r["_pid"], r["_n"]) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
     offsets, running = {}, 0

@@ -31,3 +31,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run's published tables, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write `df` to the shared checkpoint folder and return it with its lineage cut.
+    The rows are persisted while the checkpoint is written, so they are computed once
+    (the write reads them back from the cache rather than recomputing them)."""
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import rules
-from ..functions.core import MONEY, add_months, canonical_id, utc_day, with_vat
+from ..functions.core import MONEY, add_months, canonical_id, with_vat
 from ..sources.sinks import (
     append_new_keys, read_csv_by_period, replace_period, replace_periods, table_exists, write_csv_by_period,
 )

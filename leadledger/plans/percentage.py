@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions import attributes as A
-from ..functions.core import MONEY, RATE, canonical_id, money, round_money, utc_day, with_vat
+from ..functions.core import MONEY, canonical_id, money, round_money, with_vat
 from ..operators.matching import latest_per_key
 from ..operators.shaping import with_total
 from ..sources.tables import Tables
@@ -164,7 +164,7 @@ LEDGER_COLUMNS = ["contract_no", "lead_id", "phone_number", "band", "product_ban
 
 
 def recon_percentage_loans(spark: SparkSession, data_dir: str, period=None) -> DataFrame:
-    """Reconcile the percentage lender for one month (default: its latest statement month)."""
+    """Reconcile the percentage lender for one month (default: the close month)."""
     t = Tables(spark, data_dir)
     p = resolve(t, period)
     return recon_percentage_loans_df(t.leads, t.loan_disbursals, p).select(*LEDGER_COLUMNS)

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from leadledger.operators.graph import min_label_components
 from leadledger.operators.matching import latest_per_key, two_way, waterfall
 from leadledger.operators.sequence import number_rows

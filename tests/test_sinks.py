@@ -3,8 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from leadledger.sources.sinks import (
     append_new_keys, read_csv_by_period, replace_period, replace_periods, write_csv_by_period,
 )

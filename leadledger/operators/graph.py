@@ -17,13 +17,15 @@ from ..sources.storage import materialize
 
 
 def min_label_components(labels: DataFrame, edges: DataFrame, node_cols: list[str], key_col: str = "key",
-                         label_col: str = "label", max_rounds: int = 100) -> DataFrame:
+                         label_col: str = "label") -> DataFrame:
     """`labels`: one row per node with its initial label (null = no label of its own).
     `edges`: (node columns, key).  Returns every node with the smallest label reachable
-    from it through shared keys (null when no node of its component has a label)."""
+    from it through shared keys (null when no node of its component has a label).
+    Labels only ever decrease, so the rounds end; their number is the component's
+    diameter in node-key hops."""
     edges = materialize(edges.select(*node_cols, key_col).filter(F.col(key_col).isNotNull()).distinct())
     current = materialize(labels.select(*node_cols, label_col))
-    for _ in range(max_rounds):
+    while True:
         key_label = (
             edges.join(current, node_cols).groupBy(key_col).agg(F.min(label_col).alias("_key_label"))
             .filter(F.col("_key_label").isNotNull())

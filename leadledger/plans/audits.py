@@ -13,7 +13,7 @@ from ..sources.tables import Tables
 from .leads import prepare_leads
 
 # (table, column, predicate of a bad row) checked by the null-key audit.
-def _null_key_checks(t: Tables):
+def _null_key_rules(t: Tables):
     return [
         ("loan_disbursals", "lead_id", t.loan_disbursals, canonical_id("lead_id").isNull()),
         ("leads", "phone_number", t.leads, blank_to_null("phone_number").isNull()),
@@ -27,7 +27,7 @@ def null_key_audit_df(t: Tables) -> DataFrame:
     """Rows lacking a billing key, counted per checked column (one aggregate per table)."""
     out = None
     by_table: dict[str, list] = {}
-    for table, column, df, bad in _null_key_checks(t):
+    for table, column, df, bad in _null_key_rules(t):
         by_table.setdefault(table, [df, []])[1].append((column, bad))
     for table, (df, checks) in by_table.items():
         agg = df.agg(F.count(F.lit(1)).alias("total_rows"), *[F.count_if(bad).alias(c) for c, bad in checks])
@@ -48,7 +48,7 @@ def null_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_null_key_rows(spark: SparkSession, data_dir: str, path: str) -> None:
     """Write the offending rows of each check under `<path>/<table>.<column>`."""
     t = Tables(spark, data_dir)
-    for table, column, df, bad in _null_key_checks(t):
+    for table, column, df, bad in _null_key_rules(t):
         df.filter(bad).write.mode("overwrite").parquet(f"{path}/{table}.{column}")
 
 

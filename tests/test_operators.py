@@ -86,3 +86,15 @@ def test_components_match_union_find(spark):
     e = spark.createDataFrame(edges, "node string, key string")
     got = {r["node"]: r["label"] for r in min_label_components(labels, e, ["node"]).collect()}
     assert got == _brute_components(nodes, edges)
+
+
+def test_components_on_a_long_chain(spark):
+    # A chain n0 - n1 - ... - n99 linked through alternating phone and id keys, with the
+    # smallest label at the far end: every node must end with that label.
+    n = 100
+    labels = spark.createDataFrame([(f"n{i}", n - i) for i in range(n)] + [("lonely", None)], "node string, label int")
+    edges = [(f"n{i}", f"{'p' if i % 2 else 'n'}:{i}") for i in range(n - 1)]
+    edges += [(f"n{i + 1}", f"{'p' if i % 2 else 'n'}:{i}") for i in range(n - 1)]
+    e = spark.createDataFrame(edges, "node string, key string")
+    got = {r["node"]: r["label"] for r in min_label_components(labels, e, ["node"]).collect()}
+    assert got == {**{f"n{i}": 1 for i in range(n)}, "lonely": None}

@@ -122,3 +122,44 @@ def test_person_links_match_union_find(spark, sf0001):
             best[root] = min(best.get(root, label), label)
     want = {n: best.get(find(n)) for n in nodes}
     assert got == want
+
+
+def test_common_ledger_is_the_union_of_the_three_lenders(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from leadledger.plans import multichannel, tiered
+
+    p = dt.date(2023, 7, 1)
+    t = Tables(spark, sf001)
+    common = close.common_loan_ledger(spark, sf001, period=p, path=str(tmp_path / "common"))
+    by_bank = {r["bank_code"]: (r["n"], r["c"]) for r in common.groupBy("bank_code").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("commission").alias("c")).collect()}
+    pct = percentage.recon_percentage_loans_df(t.leads, t.loan_disbursals, p).agg(
+        F.count(F.lit(1)), F.sum("recomputed_fee")).first()
+    mc = multichannel.recon_multichannel_df(t.leads, t.lead_feedback, t.disbursal_statement, p).filter(
+        "source = 'disbursal'").agg(F.count(F.lit(1)), F.sum("fee")).first()
+    tr = tiered.recon_tiered_products_df(t.leads, t.product_statement, p).filter("product_type = 'UPL'").agg(
+        F.count(F.lit(1)), F.sum("net_fee")).first()
+    assert by_bank["pct_lender"] == tuple(pct)
+    assert by_bank["multi_lender"] == tuple(mc)
+    assert by_bank["tier_bank"] == tuple(tr)
+    unmatched = common.filter("lead_id IS NULL").select("disbursed_status").distinct().collect()
+    assert [r[0] for r in unmatched] in ([], ["lead_not_found"])
+
+
+def test_invoice_footers_add_up(spark, sf001):
+    from decimal import Decimal
+
+    from leadledger.functions.words import amount_in_words
+
+    lines = invoices.invoice_lines(spark, sf001).collect()
+    for partner in {r["partner"] for r in lines}:
+        rows = [r for r in lines if r["partner"] == partner]
+        detail = sum(r["amount"] for r in rows if r["line"] not in ("SUBTOTAL", "VAT", "TOTAL"))
+        foot = {r["line"]: r for r in rows if r["line"] in ("SUBTOTAL", "VAT", "TOTAL")}
+        assert foot["SUBTOTAL"]["amount"] == detail
+        vat = (detail * Decimal("0.1")).quantize(Decimal("1"), rounding="ROUND_HALF_EVEN")
+        assert foot["VAT"]["amount"] == vat and foot["TOTAL"]["amount"] == detail + vat
+        words = spark.createDataFrame([(foot["TOTAL"]["amount"],)], "a decimal(20,2)").select(
+            amount_in_words("a")).first()[0]
+        assert foot["TOTAL"]["words"] == words

@@ -89,15 +89,27 @@ def resolve_leads_best(apps: DataFrame, leads: DataFrame, card_bank_only_for_id:
     lead id and its carrier.  With a carrier id only (id, phone) matches count; without
     one, card-partner leads on the phone.  Candidates are reduced to one row per join
     key before joining."""
+    # The lead log is cut to the applications' keys (a set the size of the month's
+    # applications) before it is aggregated.
+    id_keys = apps.filter(F.col("telco_lead_id").isNotNull() & F.col("lead_phone_number").isNotNull()).select(
+        "telco_lead_id", F.col("lead_phone_number").alias("phone_number")
+    ).distinct()
+    phone_keys = apps.filter(F.col("telco_lead_id").isNull() & F.col("lead_phone_number").isNotNull()).select(
+        F.col("lead_phone_number").alias("phone_number")
+    ).distinct()
     by_id_src = leads.filter(F.col("telco_lead_id").isNotNull() & F.col("phone_number").isNotNull())
     if card_bank_only_for_id:
         by_id_src = by_id_src.filter(F.col("bank_code") == rules.CARD_BANK)
-    by_id = by_id_src.groupBy("telco_lead_id", "phone_number").agg(
-        F.max(F.struct("lead_id", "telco_code")).alias("_id_best")
-    ).withColumnRenamed("telco_lead_id", "_k_tlid").withColumnRenamed("phone_number", "_k_phone1")
-    by_phone = leads.filter((F.col("bank_code") == rules.CARD_BANK) & F.col("phone_number").isNotNull()).groupBy(
-        "phone_number"
-    ).agg(F.max(F.struct("lead_id", "telco_code")).alias("_ph_best")).withColumnRenamed("phone_number", "_k_phone2")
+    by_id = by_id_src.join(id_keys, ["telco_lead_id", "phone_number"], "left_semi").groupBy(
+        "telco_lead_id", "phone_number"
+    ).agg(F.max(F.struct("lead_id", "telco_code")).alias("_id_best")).withColumnRenamed(
+        "telco_lead_id", "_k_tlid").withColumnRenamed("phone_number", "_k_phone1")
+    by_phone = (
+        leads.filter((F.col("bank_code") == rules.CARD_BANK) & F.col("phone_number").isNotNull())
+        .join(phone_keys, "phone_number", "left_semi")
+        .groupBy("phone_number").agg(F.max(F.struct("lead_id", "telco_code")).alias("_ph_best"))
+        .withColumnRenamed("phone_number", "_k_phone2")
+    )
     has_id = F.col("telco_lead_id").isNotNull()
     a = apps.join(
         by_id, (apps["telco_lead_id"] == by_id["_k_tlid"]) & (apps["lead_phone_number"] == by_id["_k_phone1"]), "left"

@@ -104,13 +104,16 @@ def match_statement_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def reattribute(matched: DataFrame, leads: DataFrame) -> DataFrame:
     """Move matched rows whose band differs from the billed product band to their
     phone's latest lead, taking its id, send day, score and band."""
-    latest = latest_per_key(
-        banded_leads(leads).filter(F.col("sent_at").isNotNull()),
-        "phone_number", ["sent_day", "lead_id"], ["score", "band", "telco_code"], prefix="_r_",
-    ).withColumnRenamed("phone_number", "_r_phone")
     m = matched.withColumn("product_band", A.product_band(F.col("product_name")))
     needs = F.col("matched") & ~F.col("band").eqNullSafe(F.col("product_band")) & F.col("phone_number").isNotNull()
     m = m.withColumn("_needs", needs)
+    # Only phones of contracts that move need their latest lead: the lead log is cut to
+    # those phones (a statement-sized key set) before it is aggregated.
+    phones = m.filter(F.col("_needs")).select("phone_number").distinct()
+    candidates = banded_leads(leads).filter(F.col("sent_at").isNotNull()).join(phones, "phone_number", "left_semi")
+    latest = latest_per_key(
+        candidates, "phone_number", ["sent_day", "lead_id"], ["score", "band", "telco_code"], prefix="_r_",
+    ).withColumnRenamed("phone_number", "_r_phone")
     j = m.join(latest, (m["phone_number"] == latest["_r_phone"]) & m["_needs"], "left")
     moved = F.col("_r_lead_id").isNotNull()
     return j.select(

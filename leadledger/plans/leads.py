@@ -177,9 +177,13 @@ def latest_send_day_per_phone_df(leads: DataFrame, bank_codes=rules.TIER_BANKS)
     over the phone: the aggregate combines map-side, and the join key includes
     the day, so a phone carried by a large share of all leads is still spread
     over many tasks."""
-    df = eligible_tier_leads(leads, bank_codes)
-    last = df.groupBy("phone_number").agg(F.max("sent_day").alias("sent_day"))
-    df = df.join(last, ["phone_number", "sent_day"], "left_semi")
+    return latest_send_day(eligible_tier_leads(leads, bank_codes))
+
+
+def latest_send_day(eligible: DataFrame) -> DataFrame:
+    """Rows of `eligible` (prepared leads) on their phone's latest send day."""
+    last = eligible.groupBy("phone_number").agg(F.max("sent_day").alias("sent_day"))
+    df = eligible.join(last, ["phone_number", "sent_day"], "left_semi")
     return df.select("phone_number", "lead_id", "sent_day", "bound_code", "score", "nid", "sent_at", "bank_code",
                      "created_at")
 

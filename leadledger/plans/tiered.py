@@ -20,7 +20,7 @@ from ..functions.phones import normalise_phone
 from ..operators.matching import two_way, waterfall
 from ..operators.shaping import with_total
 from ..sources.tables import Tables
-from .leads import latest_send_day_per_phone_df, placeholder_phones, prepare_leads
+from .leads import eligible_tier_leads, latest_send_day, latest_send_day_per_phone_df, placeholder_phones, prepare_leads
 from .periods import resolve
 
 
@@ -118,7 +118,17 @@ def recon_tiered_products_df(leads: DataFrame, product_statement: DataFrame, per
     """The month's ledger: one row per contract with its lead (largest id among the
     candidates of the first tier that matches), recomputed fee, variance and sale type."""
     s = statement_keys(product_statement, period)
-    latest = latest_send_day_per_phone_df(leads)
+    # Only phones the month's contracts can reach matter: their own phones, and the
+    # phones of eligible leads carrying one of their national ids.  The lead log is cut
+    # to those phones (statement-sized key sets) before the per-phone latest day.
+    eligible = eligible_tier_leads(leads)
+    nid_phones = eligible.join(
+        s.select(F.col("_nid").alias("nid")).filter(F.col("nid").isNotNull()).distinct(), "nid", "left_semi"
+    ).select("phone_number")
+    phones = s.select(F.col("_phone").alias("phone_number")).filter(F.col("phone_number").isNotNull()).unionByName(
+        nid_phones
+    ).distinct()
+    latest = latest_send_day(eligible.join(phones, "phone_number", "left_semi"))
     l = latest.select(
         "lead_id", F.col("phone_number").alias("_l_phone"), F.col("nid").alias("_l_nid"),
         "bound_code", "score", "bank_code", "created_at",

@@ -307,10 +307,13 @@ def first_card_per_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_card_per_lead_df(Tables(spark, data_dir).cards)
 
 
-def _offer_by_token(leads: DataFrame) -> DataFrame:
+def _offer_by_token(leads: DataFrame, tokens: DataFrame | None = None) -> DataFrame:
     """One row per card-partner lead token: whether any lead on it carries the card offer,
-    and the lead id that decides it."""
+    and the lead id that decides it.  With `tokens`, only those tokens are looked at."""
     cb = leads.filter((F.col("bank_code") == rules.CARD_BANK) & F.col("unique_token").isNotNull())
+    if tokens is not None:
+        cb = cb.join(tokens.select(F.col("lead_unique_token").alias("unique_token")).distinct(), "unique_token",
+                     "left_semi")
     return cb.groupBy("unique_token").agg(
         F.max(F.struct((F.col("bound_code") == rules.CARD_OFFER_CODE).alias("is_offer"), "lead_id",
                        "bound_code")).alias("_lead")
@@ -342,7 +345,7 @@ def recon_card_issuance_df(applications: DataFrame, cards: DataFrame, leads: Dat
     apps = first_application_per_token(applications)
     j = fc.join(apps, "lead_unique_token", "left")
     j = j.filter(~F.coalesce(F.lower(F.col("utm_campaign")).startswith("referral"), F.lit(False)))
-    t = _offer_by_token(leads)
+    t = _offer_by_token(leads, fc.select("lead_unique_token"))
     j = j.join(t, j["lead_unique_token"] == t["_token"], "left")
     channel = (
         F.when(F.col("_token").isNull(), F.lit("digital"))

@@ -228,7 +228,9 @@ def recon_multichannel_df(leads: DataFrame, lead_feedback: DataFrame, disbursal_
         F.col("fee_non_vat").alias("statement_fee"), F.col("disbursed_date").alias("disbursed_at"),
     )
     rows = fb.unionByName(ds)
-    l = multi_leads(leads)
+    # Leads are cut to the ids on the month's rows before their JSON is parsed.
+    ids = rows.select(F.col("lead_key").alias("lead_id")).filter(F.col("lead_id").isNotNull()).distinct()
+    l = multi_leads(leads.join(ids, "lead_id", "left_semi"))
     j = rows.join(l, rows["lead_key"] == l["lead_id"], "left")
     score_range = A.multichannel_score_range(F.col("sender"), F.col("score"), F.col("bound_code"))
     j = j.withColumn("score_range", score_range)

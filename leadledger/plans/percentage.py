@@ -84,7 +84,9 @@ def match_statement_exact_df(leads: DataFrame, loan_disbursals: DataFrame, perio
     """Every distinct statement row with the leads of equal id and UTC send day; unmatched
     rows appear once with null lead columns."""
     s = statement_rows(loan_disbursals, period)
-    l = banded_leads(leads).filter(F.col("sent_at").isNotNull()).select(
+    # Leads are cut to the statement's ids before they are parsed and banded.
+    ids = s.select(F.col("statement_lead_id").alias("lead_id")).filter(F.col("lead_id").isNotNull()).distinct()
+    l = banded_leads(leads.join(ids, "lead_id", "left_semi")).filter(F.col("sent_at").isNotNull()).select(
         "lead_id", F.col("sent_day").alias("_lead_day"), "phone_number", "telco_code", "score", "band"
     )
     j = s.join(

@@ -282,13 +282,20 @@ def gateway_ids_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     return gateway_ids_unknown_df(t.gateway_requests, t.leads)
 
 
-def gateway_unparsed_count_df(gateway_requests: DataFrame) -> DataFrame:
-    """Forwarded requests whose parameters carry no readable carrier id."""
-    return forwarded_gateway_ids(gateway_requests).agg(
-        F.count_if(F.col("telco_lead_id").isNull()).alias("unparsed")
+def gateway_unparsed_requests_df(gateway_requests: DataFrame) -> DataFrame:
+    """Forwarded requests per client and UTC month, and how many of them carry no readable
+    carrier id (null, malformed or id-less parameters): they can never be traced."""
+    f = forwarded_gateway_ids(gateway_requests)
+    return f.groupBy("client_code", utc_month("created_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("forwarded"), F.count_if(F.col("telco_lead_id").isNull()).alias("unparsed")
     )
 
 
+def gateway_unparsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forwarded gateway requests per client and month, with the number whose carrier id cannot be read."""
+    return gateway_unparsed_requests_df(Tables(spark, data_dir).gateway_requests)
+
+
 # ---------------------------------------------------------------- issuance billing
 
 def first_cards(cards: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def attribute_lead_source_df(leads: DataFrame, loan_disbursals: DataFrame) -> Da
     """Each distinct disbursed loan with the marketing source of its lead ('Unattributed'
     when the statement's id is unknown for the lender)."""
     s = loan_disbursals.distinct().select("contract_no", "statement_month", canonical_id("lead_id").alias("_sid"))
-    l = prepare_leads(leads.filter(F.col("bank_code") == rules.PCT_LENDER)).select(
+    l = prepare_leads(leads.filter(F.col("bank_code") == rules.PCT_LENDER), ["sender", "channel", "recycled"]).select(
         "lead_id", lead_source(F.col("sender"), F.col("channel"), F.col("recycled"), F.col("telco_code")).alias("source")
     )
     j = s.join(l, s["_sid"] == l["lead_id"], "left")

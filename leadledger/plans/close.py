@@ -91,7 +91,7 @@ def append_billed_history(spark: SparkSession, data_dir: str, periods: list | No
 
 def common_loan_ledger_df(t: Tables, period: _dt.date | None) -> DataFrame:
     """One disbursal ledger across the three lenders (all months when period is None)."""
-    leads = prepare_leads(t.leads).select(
+    leads = prepare_leads(t.leads, ["nid", "channel_v2"]).select(
         F.col("lead_id").alias("_lid"), F.col("phone_number").alias("_lphone"), F.col("nid").alias("_lnid"),
         F.col("channel_v2").alias("_lchannel"), F.col("telco_code").alias("_ltelco"),
     )
@@ -204,7 +204,7 @@ def partner_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_funnel_by_month_df(t: Tables) -> DataFrame:
     """Per partner and send month: sent, pre-qualified, fed back qualified, converted and billed."""
-    sent = prepare_leads(t.leads.filter(F.col("sent_at").isNotNull())).select(
+    sent = prepare_leads(t.leads.filter(F.col("sent_at").isNotNull()), ["batch_month", "qualified"]).select(
         "lead_id", "bank_code", "batch_month", "qualified", "unique_token"
     )
     fed = multichannel.latest_feedback_per_lead_df(t.lead_feedback).filter(F.col("qualified")).select(
@@ -246,26 +246,36 @@ def lead_funnel_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the monthly close
 
+# Each job: how to build its full ledger for a month, and the columns it publishes.
 CLOSE_JOBS = {
-    "recon_percentage_loans": lambda t, p: percentage.recon_percentage_loans_df(t.leads, t.loan_disbursals, p)
-    .select(*percentage.LEDGER_COLUMNS),
-    "recon_multichannel": lambda t, p: multichannel.recon_multichannel_df(
-        t.leads, t.lead_feedback, t.disbursal_statement, p).select(*multichannel.LEDGER_COLUMNS),
-    "recon_tiered_products": lambda t, p: tiered.recon_tiered_products_df(t.leads, t.product_statement, p)
-    .select(*tiered.LEDGER_COLUMNS),
-    "recon_card_activation": lambda t, p: cards.recon_card_activation_df(
-        t.applications, t.cards, t.offers, t.leads, p).select(*cards.ACTIVATION_COLUMNS),
-    "recon_minimum_fee_cohort": lambda t, p: cards.recon_minimum_fee_cohort_df(t.applications, t.cards, p),
-    "recon_card_issuance": lambda t, p: cards.recon_card_issuance_df(t.applications, t.cards, t.leads, p)
-    .drop("period"),
-    "recon_dropoff": lambda t, p: cards.recon_dropoff_df(t.applications, t.cards, t.pushes, p).drop("period"),
-    "recon_esign": lambda t, p: esign.recon_esign_df(t.esignatures, t.vendor_signatures, p),
+    "recon_percentage_loans": (lambda t, p: percentage.recon_percentage_loans_df(t.leads, t.loan_disbursals, p),
+                               percentage.LEDGER_COLUMNS),
+    "recon_multichannel": (lambda t, p: multichannel.recon_multichannel_df(
+        t.leads, t.lead_feedback, t.disbursal_statement, p), multichannel.LEDGER_COLUMNS),
+    "recon_tiered_products": (lambda t, p: tiered.recon_tiered_products_df(t.leads, t.product_statement, p),
+                              tiered.LEDGER_COLUMNS),
+    "recon_card_activation": (lambda t, p: cards.recon_card_activation_df(
+        t.applications, t.cards, t.offers, t.leads, p), cards.ACTIVATION_COLUMNS),
+    "recon_minimum_fee_cohort": (lambda t, p: cards.recon_minimum_fee_cohort_df(t.applications, t.cards, p),
+                                 ["lead_month", "activation_month", "leads", "activated", "rate"]),
+    "recon_card_issuance": (lambda t, p: cards.recon_card_issuance_df(t.applications, t.cards, t.leads, p),
+                            ["card_no", "lead_unique_token", "application_id", "lead_id", "card_class", "channel",
+                             "issued_date", "commission"]),
+    "recon_dropoff": (lambda t, p: cards.recon_dropoff_df(t.applications, t.cards, t.pushes, p),
+                      ["card_no", "application_id", "issued_date", "fee"]),
+    "recon_esign": (lambda t, p: esign.recon_esign_df(t.esignatures, t.vendor_signatures, p),
+                    ["phone_number", "side", "our_count", "their_count", "reason"]),
 }
 
 
-def _percentage_extras(t: Tables, p: _dt.date) -> dict[str, DataFrame]:
+def build_close_job(t: Tables, job: str, period: _dt.date) -> DataFrame:
+    """The published rows of one close job for a month."""
+    build, columns = CLOSE_JOBS[job]
+    return build(t, period).select(*columns)
+
+
+def _percentage_extras(t: Tables, p: _dt.date, ledger: DataFrame) -> dict[str, DataFrame]:
     stmt = t.loan_disbursals.filter(F.col("statement_month") == F.lit(p))
-    ledger = percentage.recon_percentage_loans_df(t.leads, t.loan_disbursals, p)
     return {
         "quarantine": percentage.conform_loan_statement_df(stmt).filter(~F.col("is_valid")),
         "unmatched": ledger.filter(F.col("status") == "unmatched").select(*percentage.LEDGER_COLUMNS),
@@ -273,7 +283,7 @@ def _percentage_extras(t: Tables, p: _dt.date) -> dict[str, DataFrame]:
     }
 
 
-def _multichannel_extras(t: Tables, p: _dt.date) -> dict[str, DataFrame]:
+def _multichannel_extras(t: Tables, p: _dt.date, ledger: DataFrame) -> dict[str, DataFrame]:
     unknown = multichannel.unknown_statement_leads_df(
         t.leads, t.loan_disbursals.limit(0), t.lead_feedback, t.disbursal_statement
     ).filter(F.col("month") == F.lit(p))
@@ -281,13 +291,11 @@ def _multichannel_extras(t: Tables, p: _dt.date) -> dict[str, DataFrame]:
         "unknown_ids": unknown,
         "duplicate_ids": multichannel.duplicate_statement_rows_df(t.lead_feedback, p),
         "carrier_report": multichannel.carrier_feedback_report_df(t.leads, t.lead_feedback, t.disbursal_statement, p),
-        "fee_summary": multichannel.multichannel_fee_summary_df(
-            multichannel.recon_multichannel_df(t.leads, t.lead_feedback, t.disbursal_statement, p)),
+        "fee_summary": multichannel.multichannel_fee_summary_df(ledger),
     }
 
 
-def _tiered_extras(t: Tables, p: _dt.date) -> dict[str, DataFrame]:
-    ledger = tiered.recon_tiered_products_df(t.leads, t.product_statement, p)
+def _tiered_extras(t: Tables, p: _dt.date, ledger: DataFrame) -> dict[str, DataFrame]:
     per = ledger.groupBy("statement_month").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("lead_id").isNull()).alias("unmatched")
     )
@@ -300,8 +308,7 @@ def _tiered_extras(t: Tables, p: _dt.date) -> dict[str, DataFrame]:
     }
 
 
-def _activation_extras(t: Tables, p: _dt.date) -> dict[str, DataFrame]:
-    ledger = cards.recon_card_activation_df(t.applications, t.cards, t.offers, t.leads, p)
+def _activation_extras(t: Tables, p: _dt.date, ledger: DataFrame) -> dict[str, DataFrame]:
     return {
         "missing_keys": ledger.filter(F.col("lead_id").isNull() | F.col("lead_phone_number").isNull())
         .select(*cards.ACTIVATION_COLUMNS, "lead_phone_number"),
@@ -312,16 +319,16 @@ def _activation_extras(t: Tables, p: _dt.date) -> dict[str, DataFrame]:
     }
 
 
+# Side outputs of each job, derived from its full ledger for the month.
 CLOSE_EXTRAS = {
     "recon_percentage_loans": _percentage_extras,
     "recon_multichannel": _multichannel_extras,
     "recon_tiered_products": _tiered_extras,
     "recon_card_activation": _activation_extras,
-    "recon_minimum_fee_cohort": lambda t, p: {
+    "recon_minimum_fee_cohort": lambda t, p, ledger: {
         "excluded_but_activated": cards.excluded_but_activated_df(t.applications, t.cards)},
-    "recon_card_issuance": lambda t, p: {
-        "summary": cards.card_issuance_summary_df(cards.recon_card_issuance_df(t.applications, t.cards, t.leads, p))},
-    "recon_esign": lambda t, p: {
+    "recon_card_issuance": lambda t, p, ledger: {"summary": cards.card_issuance_summary_df(ledger)},
+    "recon_esign": lambda t, p, ledger: {
         "one_sided_duplicates": esign.one_sided_duplicates_df(t.esignatures, t.vendor_signatures, p),
         "monthly_counts": esign.esign_monthly_counts_df(t.esignatures, t.vendor_signatures),
     },
@@ -348,22 +355,33 @@ def run_monthly_close(spark: SparkSession, data_dir: str, period=None, path: str
     if table_exists(spark, manifest):
         done = {r["job"] for r in spark.read.parquet(manifest).filter(F.col("period") == F.lit(p)).collect()}
     published = 0
-    for job, build in CLOSE_JOBS.items():
+    for job, (build, columns) in CLOSE_JOBS.items():
         if job in done:
             continue
         if stop_after is not None and published >= stop_after:
             break
-        target = replace_period(build(t, p), f"{out}/{job}", p)
-        rows = spark.read.parquet(target).count()
-        for name, side in CLOSE_EXTRAS.get(job, lambda t, p: {})(t, p).items():
-            replace_period(side, f"{out}/{job}__{name}", p)
-        if job == "recon_dropoff":
-            history = f"{out}/dropoff_history"
-            billed = spark.read.parquet(history) if table_exists(spark, history) else None
-            month = cards.recon_dropoff_df(t.applications, t.cards, t.pushes, p, billed)
-            append_new_keys(month.select("card_no", "application_id", "period", "fee"), history, ["card_no"])
+        # The month's ledger feeds the published table and every side output: it is
+        # kept in memory (spilling to disk) while they are written, then released.
+        ledger = build(t, p).persist()
+        try:
+            target = replace_period(ledger.select(*columns), f"{out}/{job}", p)
+            rows = spark.read.parquet(target).count()
+            for name, side in CLOSE_EXTRAS.get(job, lambda t, p, ledger: {})(t, p, ledger).items():
+                replace_period(side, f"{out}/{job}__{name}", p)
+            if job == "recon_dropoff":
+                history = f"{out}/dropoff_history"
+                if table_exists(spark, history):
+                    billed = spark.read.parquet(history).select("card_no")
+                    month = ledger.join(billed, "card_no", "left_anti")
+                else:
+                    month = ledger
+                append_new_keys(month.select("card_no", "application_id", "period", "fee"), history, ["card_no"])
+        finally:
+            ledger.unpersist()
+        # Recorded last, once all of the job's outputs are in place; jobs already recorded
+        # for the period were skipped above, so a record is never written twice.
         record = spark.createDataFrame([(job, p, rows, "done")], "job STRING, period DATE, rows BIGINT, status STRING")
-        append_new_keys(record, manifest, ["job", "period"])
+        record.coalesce(1).write.mode("append").parquet(manifest)
         published += 1
     if not table_exists(spark, manifest):
         return spark.createDataFrame([], "job STRING, rows BIGINT, status STRING")

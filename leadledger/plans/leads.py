@@ -19,44 +19,60 @@ from ..functions.core import utc_day
 from ..sources.tables import Tables
 
 
-def prepare_leads(leads: DataFrame) -> DataFrame:
-    """Leads with JSON attributes parsed and the derived fields every job uses."""
-    o = A.lead_other("other")
-    return (
-        leads.withColumn("_o", o)
-        .withColumns(
-            {
-                "sender": F.col("_o.sender"),
-                "channel": F.col("_o.channel"),
-                "province": F.col("_o.province"),
-                "nid": F.col("_o.id_card_number"),
-                "recycled": F.coalesce(F.col("_o.recycled") == "true", F.lit(False)),
-                "qualified": A.is_qualified("pre_scoring_data"),
-                "forwarded": F.coalesce(F.col("was_sent") & F.col("send_info").isNotNull(), F.lit(False)),
-                "score_used": A.score_used("score", "score_range"),
-                "sent_day": utc_day("sent_at"),
-            }
-        )
-        .withColumns(
-            {
-                "batch_month": F.trunc("sent_day", "month"),
-                "channel_v1": A.channel_v1(F.col("sender"), F.col("channel")),
-                "channel_v2": A.channel_v2(F.col("sender"), F.col("channel")),
-            }
-        )
-        .drop("_o")
-    )
-
-
-def partner_leads(leads: DataFrame, bank_codes) -> DataFrame:
+DERIVED = ("sender", "channel", "province", "nid", "recycled", "qualified", "forwarded", "score_used", "sent_day",
+           "batch_month", "channel_v1", "channel_v2")
+_NEEDS = {"channel_v1": ("sender", "channel"), "channel_v2": ("sender", "channel"), "batch_month": ("sent_day",)}
+_FROM_OTHER = {"sender": "sender", "channel": "channel", "province": "province", "nid": "id_card_number"}
+
+
+def prepare_leads(leads: DataFrame, columns=None) -> DataFrame:
+    """Leads with the derived fields every job uses (all of `DERIVED`, or only `columns`).
+
+    Expressions are built only for the fields asked for: each one is a tree of column
+    objects assembled through the JVM gateway, and unused ones would cost plan-building
+    time even though Catalyst drops them before execution."""
+    want = set(DERIVED if columns is None else columns)
+    for c in list(want):
+        want |= set(_NEEDS.get(c, ()))
+    df = leads
+    parsed = want & (set(_FROM_OTHER) | {"recycled"})
+    if parsed:
+        df = df.withColumn("_o", A.lead_other("other"))
+    first = {c: F.col("_o")[_FROM_OTHER[c]] for c in _FROM_OTHER if c in want}
+    if "recycled" in want:
+        first["recycled"] = F.coalesce(F.col("_o.recycled") == "true", F.lit(False))
+    if "qualified" in want:
+        first["qualified"] = A.is_qualified("pre_scoring_data")
+    if "forwarded" in want:
+        first["forwarded"] = F.coalesce(F.col("was_sent") & F.col("send_info").isNotNull(), F.lit(False))
+    if "score_used" in want:
+        first["score_used"] = A.score_used("score", "score_range")
+    if "sent_day" in want:
+        first["sent_day"] = utc_day("sent_at")
+    if first:
+        df = df.withColumns(first)
+    second = {}
+    if "batch_month" in want:
+        second["batch_month"] = F.trunc("sent_day", "month")
+    if "channel_v1" in want:
+        second["channel_v1"] = A.channel_v1(F.col("sender"), F.col("channel"))
+    if "channel_v2" in want:
+        second["channel_v2"] = A.channel_v2(F.col("sender"), F.col("channel"))
+    if second:
+        df = df.withColumns(second)
+    return df.drop("_o") if parsed else df
+
+
+def partner_leads(leads: DataFrame, bank_codes, columns=None) -> DataFrame:
     codes = [bank_codes] if isinstance(bank_codes, str) else list(bank_codes)
-    return prepare_leads(leads.filter(F.col("bank_code").isin(*codes)))
+    return prepare_leads(leads.filter(F.col("bank_code").isin(*codes)), columns)
 
 
 def extract_partner_leads_df(leads: DataFrame, bank_code: str, end_day: _dt.date | None = None) -> DataFrame:
     """One partner's sent leads up to an end day, attributes parsed: the shared input of its reconciliation."""
     df = leads.filter((F.col("bank_code") == bank_code) & F.col("was_sent") & F.col("sent_at").isNotNull())
-    df = prepare_leads(df)
+    df = prepare_leads(df, ["sender", "channel", "province", "nid", "recycled", "qualified", "forwarded",
+                            "score_used", "batch_month"])
     if end_day is not None:
         df = df.filter(F.col("sent_day") <= F.lit(end_day))
     return df.select(
@@ -72,7 +88,7 @@ def extract_partner_leads(spark: SparkSession, data_dir: str, bank_code: str = r
 
 
 def lead_channel_df(leads: DataFrame) -> DataFrame:
-    p = prepare_leads(leads)
+    p = prepare_leads(leads, ["channel_v1", "channel_v2"])
     return p.select("lead_id", "channel_v1", "channel_v2")
 
 
@@ -82,7 +98,7 @@ def lead_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def percentage_score_band_df(leads: DataFrame) -> DataFrame:
-    p = partner_leads(leads, rules.PCT_LENDER)
+    p = partner_leads(leads, rules.PCT_LENDER, ["score_used"])
     band = A.percentage_band(F.col("score_used"))
     return p.select(
         "lead_id",
@@ -98,7 +114,7 @@ def percentage_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sender_score_range_df(leads: DataFrame) -> DataFrame:
-    p = partner_leads(leads, rules.MULTI_LENDER)
+    p = partner_leads(leads, rules.MULTI_LENDER, ["sender", "channel_v2"])
     bound = F.when(
         (F.col("score") == 650) & (F.col("telco_code") == rules.TELCO_A), F.lit("MULTI02")
     ).otherwise(F.col("bound_code"))
@@ -167,7 +183,7 @@ def eligible_tier_leads(leads: DataFrame, bank_codes=rules.TIER_BANKS) -> DataFr
         F.col("bank_code").isin(*bank_codes) & F.col("was_sent") & F.col("send_info").isNotNull()
         & F.col("phone_number").isNotNull() & F.col("sent_at").isNotNull()
     )
-    return prepare_leads(df).filter(F.col("qualified"))
+    return prepare_leads(df, ["qualified", "nid", "sent_day"]).filter(F.col("qualified"))
 
 
 def latest_send_day_per_phone_df(leads: DataFrame, bank_codes=rules.TIER_BANKS) -> DataFrame:
@@ -230,7 +246,7 @@ def send_sequence_per_phone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sent_leads_by_band_df(leads: DataFrame, bank_code: str) -> DataFrame:
     df = leads.filter((F.col("bank_code") == bank_code) & F.col("was_sent") & F.col("sent_at").isNotNull())
-    df = prepare_leads(df)
+    df = prepare_leads(df, ["batch_month", "sender", "qualified"])
     return df.groupBy("batch_month", "sender", "telco_code", "bound_code").agg(
         F.count(F.lit(1)).alias("leads"),
         F.count_if(F.col("qualified")).alias("qualified"),
@@ -275,7 +291,7 @@ def resend_profile_df(leads: DataFrame) -> DataFrame:
     df = leads.filter(
         (F.col("bank_code") == rules.MULTI_LENDER) & F.col("was_sent") & F.col("sent_at").isNotNull()
     )
-    df = prepare_leads(df).filter(F.col("nid").isNotNull())
+    df = prepare_leads(df, ["nid"]).filter(F.col("nid").isNotNull())
     g = df.groupBy("nid").agg(
         F.count(F.lit(1)).alias("num_sent"),
         F.min("sent_at").alias("earliest_sent"),
@@ -303,7 +319,7 @@ def resend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_phones_df(leads: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates per partner and send month.  rsd=0.01 keeps the error
     well inside 5% at three standard deviations."""
-    df = prepare_leads(leads.filter(F.col("sent_at").isNotNull()))
+    df = prepare_leads(leads.filter(F.col("sent_at").isNotNull()), ["batch_month", "nid"])
     return df.groupBy("bank_code", F.col("batch_month").alias("month")).agg(
         F.approx_count_distinct("phone_number", rsd).cast("double").alias("phones"),
         F.approx_count_distinct("nid", rsd).cast("double").alias("nids"),

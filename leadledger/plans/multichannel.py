@@ -35,7 +35,7 @@ def _period(t: Tables, period) -> _dt.date:
 
 
 def multi_leads(leads: DataFrame) -> DataFrame:
-    p = prepare_leads(leads.filter(F.col("bank_code") == rules.MULTI_LENDER))
+    p = prepare_leads(leads.filter(F.col("bank_code") == rules.MULTI_LENDER), ["sender", "nid", "sent_day", "channel_v2"])
     return p.select("lead_id", "telco_code", "sender", "score", "bound_code", "score_range", "phone_number",
                     "nid", "sent_day", "channel_v2")
 
@@ -58,7 +58,7 @@ def duplicate_statement_rows(spark: SparkSession, data_dir: str, period=None) ->
 def duplicate_people_in_feedback_df(lead_feedback: DataFrame, leads: DataFrame, period: _dt.date) -> DataFrame:
     """Feedback leads of the month sharing a phone or national id with another feedback lead."""
     f = feedback_rows(lead_feedback.filter(F.col("month") == F.lit(period)).distinct())
-    l = prepare_leads(leads).select("lead_id", "phone_number", "nid")
+    l = prepare_leads(leads, ["nid"]).select("lead_id", "phone_number", "nid")
     j = f.join(l, f["lead_key"] == l["lead_id"]).select("lead_id", "phone_number", "nid")
     kinds = j.select(F.lit("phone").alias("kind"), F.col("phone_number").alias("value"), "lead_id").unionByName(
         j.select(F.lit("nid").alias("kind"), F.col("nid").alias("value"), "lead_id")
@@ -169,7 +169,7 @@ def feedback_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partner_duplicate_flags_df(lead_feedback: DataFrame, leads: DataFrame) -> DataFrame:
     f = feedback_rows(lead_feedback.distinct()).filter(upper_trim("duplicate_data") == "Y")
-    l = prepare_leads(leads).select(F.col("lead_id").alias("_lid"), "channel_v2")
+    l = prepare_leads(leads, ["channel_v2"]).select(F.col("lead_id").alias("_lid"), "channel_v2")
     j = f.join(l, f["lead_key"] == l["_lid"], "left")
     return j.groupBy("month", F.col("channel_v2").alias("channel")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("lead_key").alias("leads")
@@ -309,7 +309,7 @@ def carrier_feedback_report_df(leads: DataFrame, lead_feedback: DataFrame, disbu
     """Carrier B's monthly report: verdict, previous verdict, disbursal override, no personal data."""
     f = feedback_rows(lead_feedback.filter((F.col("month") == F.lit(period)) & (F.col("telco") == rules.TELCO_B))
                       .distinct())
-    l = prepare_leads(leads).select("lead_id", "sent_day", "score_range")
+    l = prepare_leads(leads, ["sent_day"]).select("lead_id", "sent_day", "score_range")
     j = f.join(l, f["lead_key"] == l["lead_id"])
     prev_rows = feedback_rows(lead_feedback.filter(F.col("month") < F.lit(period))).filter(F.col("lead_key").isNotNull())
     prev = (

@@ -72,7 +72,7 @@ def statement_rows(loan_disbursals: DataFrame, period: _dt.date | None) -> DataF
 
 def banded_leads(leads: DataFrame) -> DataFrame:
     """Percentage-lender leads with the score used and its band."""
-    p = prepare_leads(leads.filter(F.col("bank_code") == rules.PCT_LENDER))
+    p = prepare_leads(leads.filter(F.col("bank_code") == rules.PCT_LENDER), ["score_used", "sent_day"])
     return p.select(
         "lead_id", "phone_number", "telco_code", "sent_day", "sent_at",
         F.col("score_used").alias("score"),

@@ -74,7 +74,7 @@ def statement_keys(product_statement: DataFrame, period: _dt.date | None) -> Dat
 
 def tier_leads(leads: DataFrame) -> DataFrame:
     return prepare_leads(
-        leads.filter(F.col("bank_code").isin(*rules.TIER_BANKS) & F.col("sent_at").isNotNull())
+        leads.filter(F.col("bank_code").isin(*rules.TIER_BANKS) & F.col("sent_at").isNotNull()), ["nid"]
     )
 
 

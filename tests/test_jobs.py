@@ -130,9 +130,9 @@ def test_monthly_close_resumes_and_publishes_once(spark, sf001, tmp_path):
     again = {r["job"]: r["rows"] for r in close.run_monthly_close(spark, sf001, period=P, path=path).collect()}
     assert again == done
     t = Tables(spark, sf001)
-    for job, build in close.CLOSE_JOBS.items():
+    for job in close.CLOSE_JOBS:
         published = spark.read.parquet(f"{path}/{job}").filter(f"period = '{P}'")
-        assert published.count() == done[job] == build(t, P).count()
+        assert published.count() == done[job] == close.build_close_job(t, job, P).count()
 
 
 def test_dropoff_history_bills_each_card_once(spark, sf001, tmp_path):

@@ -40,8 +40,11 @@ def null_key_audit_df(t: Tables) -> DataFrame:
     return out
 
 
-def null_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of rows lacking a key needed for billing: lead id, phone, score or source."""
+def null_key_audit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Counts of rows lacking a key needed for billing: lead id, phone, score or source.
+    With `path`, the offending rows of each check are also written there."""
+    if path is not None:
+        write_null_key_rows(spark, data_dir, path)
     return null_key_audit_df(Tables(spark, data_dir))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import rules
 from ..functions import attributes as A
 from ..functions.core import MONEY, add_months, in_month, upper_trim, utc_day, utc_instant, utc_month
+from ..operators.shaping import write_routes
 from ..sources.tables import Tables
 from .leads import placeholder_phones
 from .periods import resolve
@@ -190,9 +191,13 @@ def route_ledger_by_carrier_df(ledger: DataFrame) -> DataFrame:
     return ledger.select("card_no", route.alias("route"), "lead_id", "fee")
 
 
-def route_ledger_by_carrier(spark: SparkSession, data_dir: str, period=None) -> DataFrame:
-    """Activation ledger rows labelled with their carrier route; rows of no carrier are 'unrouted'."""
-    return route_ledger_by_carrier_df(_activation(spark, data_dir, period))
+def route_ledger_by_carrier(spark: SparkSession, data_dir: str, period=None, path: str | None = None) -> DataFrame:
+    """Activation ledger rows labelled with their carrier route; rows of no carrier are 'unrouted'.
+    With `path`, each route is also written as its own output folder."""
+    routed = route_ledger_by_carrier_df(_activation(spark, data_dir, period))
+    if path is not None:
+        write_routes(routed, path)
+    return routed
 
 
 def activation_cycle_summary_df(ledger: DataFrame) -> DataFrame:

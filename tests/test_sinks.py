@@ -54,3 +54,15 @@ def test_csv_export_round_trip_and_header_only_month(spark, tmp_path):
     assert lines == ["contract_no,lead_id,fee"]
     text = "".join(f.read_text() for f in (tmp_path / "csv" / "period=2023-05-01").glob("*.csv"))
     assert "1234567.50" in text and "1,234" not in text
+
+
+def test_null_key_rows_and_routes_are_written(spark, sf001, tmp_path):
+    from leadledger.plans import audits, cards
+
+    counts = {(r["table_name"], r["column_name"]): r["bad_rows"]
+              for r in audits.null_key_audit(spark, sf001, path=str(tmp_path / "bad")).collect()}
+    assert spark.read.parquet(str(tmp_path / "bad" / "leads.phone_number")).count() == counts[("leads", "phone_number")]
+    routed = cards.route_ledger_by_carrier(spark, sf001, path=str(tmp_path / "routes"))
+    back = spark.read.parquet(str(tmp_path / "routes"))
+    assert sorted(tuple(r) for r in back.groupBy("route").count().collect()) == sorted(
+        tuple(r) for r in routed.groupBy("route").count().collect())

@@ -49,9 +49,13 @@ def conform_loan_statement_df(raw: DataFrame) -> DataFrame:
     )
 
 
-def conform_loan_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentage lender's statement rows in a typed schema, with rows that do not parse flagged."""
-    return conform_loan_statement_df(Tables(spark, data_dir).loan_disbursals)
+def conform_loan_statement(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """The percentage lender's statement rows in a typed schema, with rows that do not parse flagged.
+    With `quarantine_path`, the rows that do not parse are also written there."""
+    conformed = conform_loan_statement_df(Tables(spark, data_dir).loan_disbursals)
+    if quarantine_path is not None:
+        conformed.filter(~F.col("is_valid")).write.mode("overwrite").parquet(quarantine_path)
+    return conformed
 
 
 def statement_rows(loan_disbursals: DataFrame, period: _dt.date | None) -> DataFrame:

@@ -68,8 +68,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", keep: list
             model.no_padding()
             task.update(model=model, known=pa.array([], pa.string()), ids=pa.array([], pa.list_(pa.int32())))
         new = fragments.filter(pc.is_null(pc.index_in(fragments, task["known"])))
-        for start in range(0, len(new), 50_000):
-            coded = task["model"].encode_batch_fast(new.slice(start, 50_000).to_pylist(), add_special_tokens=False)
+        for start in range(0, len(new), 20_000):
+            coded = task["model"].encode_batch_fast(new.slice(start, 20_000).to_pylist(), add_special_tokens=False)
             task["ids"] = pa.concat_arrays([task["ids"], pa.array([e.ids for e in coded], pa.list_(pa.int32()))])
         task["known"] = pa.concat_arrays([task["known"], new])
         return task["ids"].take(pc.index_in(fragments, task["known"]))
@@ -87,7 +87,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", keep: list
         ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
         return [pa.ListArray.from_arrays(pa.array(ends[np.searchsorted(at, bounds)].astype(np.int32)), ids.flatten())]
 
-    return add_columns(docs, encode, "ids array<int>", text, keep, most=8 << 20)
+    return add_columns(docs, encode, "ids array<int>", text, keep, most=4 << 20)
 
 
 def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", keep: list[str] | None = None) -> DataFrame:

@@ -61,8 +61,8 @@ def prob_min_hash(hashes: np.ndarray, weights: np.ndarray, row: np.ndarray, rows
 
 
 def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, words: int = WORDS) -> DataFrame:
-    """(doc_id, shingle_set, bands): a hash of each document's shingle set and one of each band of its signature; both
-    null where the text has no words."""
+    """(doc_id, text_key, shingle_set, bands): a hash of each document's text, of its shingle set and of each band of its
+    signature; the last two are null where the text has no words."""
 
     def sign(texts: pa.Array) -> list[pa.Array]:
         hashes, counts, row = shingle_sets(texts, words)
@@ -78,7 +78,8 @@ def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, words: int
         none = pa.array(sizes == 0)
         return [pa.array(whole, pa.int64(), mask=sizes == 0), pa.compute.if_else(none, pa.scalar(None, lists.type), lists)]
 
-    return add_columns(docs, sign, "shingle_set long, bands array<long>", keep=["doc_id"], most=4 << 20)
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return add_columns(keyed, sign, "shingle_set long, bands array<long>", keep=["doc_id", "text_key"], most=4 << 20)
 
 
 def jaccard(pairs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -111,7 +112,7 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, class_id, links) for every row of `docs` (doc_id, text).
+    """(doc_id, class_id, links, text_key) for every row of `docs` (doc_id, text).
 
     class_id is the smallest doc_id of the documents joined by links, and links counts the document's own links
     to documents with another shingle set.  Documents of fewer than five words have one shingle of all their words;
@@ -134,8 +135,20 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                                    ends.select("doc_id", F.struct("left", "right").alias("key")), ["doc_id"])
     of_set = sets.select("shingle_set", "doc_id").join(classes, "doc_id", "left").join(linked, "doc_id", "left").select(
         "shingle_set", F.coalesce("label", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
-    return signed.select("doc_id", "shingle_set").join(of_set, "shingle_set", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    # Texts without words would all meet in one task as null keys, so they pass the join by.
+    columns = ["doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"), "text_key"]
+    named = signed.where("shingle_set is not null").select("doc_id", "text_key", "shingle_set").join(of_set, "shingle_set", "left")
+    alone = signed.where("shingle_set is null").select("doc_id", "text_key", F.col("doc_id").alias("class_id"), F.lit(0).alias("links"))
+    return named.select(*columns).unionByName(alone.select(*columns))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row of `docs`, with all its columns, for each class of near duplicates: the one whose doc_id names the class."""
+    stay = near_duplicates(docs, similarity).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(stay["_id"]) & (keyed["_text_key"] == stay["_key"])
+    return keyed.join(stay, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,19 +98,24 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(FOLD[data], starts, ends), counts
 
 
+def run_hashes(words: np.ndarray, size: int, left: np.ndarray | None = None) -> np.ndarray:
+    """The hash of the `size` words from each word on, or of as many as `left` says."""
+    padded = np.concatenate([words, np.zeros(size, np.uint64)])
+    total = np.full(len(words), size, np.uint64)
+    for k in range(size):
+        part = mix(padded[k:k + len(words)] + np.uint64(k + 1))
+        total += part if left is None else np.where(left > k, part, np.uint64(0))
+    return mix(total)
+
+
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of `size` words, and how many each text has.  A text of fewer words, but
     not none, is one shingle."""
     ends = np.cumsum(counts)
     left = np.repeat(ends, counts) - np.arange(len(words))
-    padded = np.concatenate([words, np.zeros(size, np.uint64)])
-    total = np.zeros(len(words), np.uint64)
-    for k in range(size):
-        total += np.where(left > k, mix(padded[k:k + len(words)] + np.uint64(k + 1)), np.uint64(0))
-    heads = (ends - counts)[(counts > 0) & (counts < size)]
     keep = left >= size
-    keep[heads] = True
-    return mix(total[keep]), np.where(counts >= size, counts - size + 1, (counts > 0).astype(np.int64))
+    keep[(ends - counts)[(counts > 0) & (counts < size)]] = True
+    return run_hashes(words, size, left)[keep], np.where(counts >= size, counts - size + 1, (counts > 0).astype(np.int64))
 
 
 def ragged(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import min_label_components
 from ..sources.storage import materialize
+from .contamination import bitmap, marked
 from .text import add_columns, mix, pieces, ragged, shingle_hashes, word_hashes
 
 WORDS = 5
@@ -111,6 +112,18 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     return pairs.where("left != right").distinct()
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents in `ids`, each once.  A bitmap of fixed size drops nearly all others before the join."""
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap(ids.select(F.xxhash64("doc_id").alias("shingle"))))
+
+    def choose(batches):
+        for batch in batches:
+            yield batch.take(pa.array(marked(shared.value, batch.column("key").to_numpy())))
+
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+    return keyed.mapInArrow(choose, keyed.schema).drop("key").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id, links, text_key) for every row of `docs` (doc_id, text).
 
@@ -123,9 +136,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     sets = materialize(sets.where("doc_id is not null"))
     pairs = materialize(candidate_pairs(sets))
-    texts = docs.select("doc_id", "text")
-    involved = pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
-    texts = materialize(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    texts = materialize(texts_of(docs, pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()))
     both = pairs.join(texts.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text")), "left") \
         .join(texts.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text")), "right")
     links = materialize(jaccard(both).where(F.col("similarity") >= similarity))

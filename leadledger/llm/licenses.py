@@ -87,8 +87,10 @@ def find_licenses(docs: DataFrame, notices: DataFrame, containment: float = 0.9)
     found = windows.join(wanted.distinct(), ["band", "value"]).select("doc_id", "text_key", "start", "license", "length", "notice")
     by_row = materialize(found.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.collect_set(F.struct("start", "license", "length", "notice")).alias("found")))
-    same_row = keyed["doc_id"].eqNullSafe(by_row["_id"]) & (keyed["text_key"] == by_row["_key"])
-    placed = keyed.join(by_row, same_row, "left").select("doc_id", "shingles", "found")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    same_row = texts["doc_id"].eqNullSafe(by_row["_id"]) & (texts["text_key"] == by_row["_key"])
+    words = once(texts.join(by_row, same_row), ["_id", "_key", "found"], {"words": words_of(F.col("text"))})
+    placed = once(words, ["_id", "_key", "found"], {"shingles": shingles_of(F.col("words"))})
 
     def first_place(hit: Column) -> Column:
         """Where the notice's first shingle in the text around the window stands, or null if too few are there."""
@@ -98,10 +100,12 @@ def find_licenses(docs: DataFrame, notices: DataFrame, containment: float = 0.9)
         enough = F.size(shared) >= containment * F.size(F.array_distinct(hit["notice"]))
         return F.when(enough, F.struct(hit["license"].alias("license"), (start + F.array_position(around, F.get(shared, F.lit(0)))).alias("at")))
 
-    hits = F.array_distinct(F.filter(F.transform(F.coalesce("found", F.array().cast(by_row.schema["found"].dataType)), first_place),
-                                     lambda hit: hit.isNotNull()))
-    return placed.select("doc_id", hits.alias("hits")).select(
-        "doc_id", F.array_sort(F.array_distinct("hits.license")).alias("licenses"), F.size("hits").cast("long").alias("n_notices"))
+    hits = F.array_distinct(F.filter(F.transform("found", first_place), lambda hit: hit.isNotNull()))
+    held = placed.select("_id", "_key", hits.alias("hits")).dropDuplicates(["_id", "_key"])
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"))
+    return rows.join(held, rows["doc_id"].eqNullSafe(held["_id"]) & (rows["text_key"] == held["_key"]), "left").select(
+        "doc_id", F.coalesce(F.array_sort(F.array_distinct("hits.license")), F.array().cast("array<string>")).alias("licenses"),
+        F.coalesce(F.size("hits"), F.lit(0)).cast("long").alias("n_notices"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ language by name, so results do not depend on the order of rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -49,16 +51,25 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     """(lang, gram, place): the `size` most frequent n-grams of each language over all rows of `docs` (text, lang).
     Rows without text or language teach nothing."""
 
+    def rows(totals: dict) -> Iterator[pa.RecordBatch]:
+        for name, n in totals.items():
+            seen = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(n[seen])],
+                                             names=["lang", "gram", "n"])
+        totals.clear()
+
     def count(batches):
-        for batch in pieces(batches, "text", 8 << 20):
+        totals: dict = {}
+        for batch in pieces(batches, "text"):
             grams, row = grams_of(batch.column("text"))
             coded = batch.column("lang").dictionary_encode()
             lang = coded.indices.to_numpy()[row]
             for k, name in enumerate(coded.dictionary.to_pylist()):
+                if name not in totals and len(totals) == 4:  # a table takes 32 MB
+                    yield from rows(totals)
                 n = np.bincount(grams[lang == k])
-                seen = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(n[seen])],
-                                                 names=["lang", "gram", "n"])
+                totals.setdefault(name, np.zeros(1 << 22, np.int64))[:len(n)] += n
+        yield from rows(totals)
 
     labelled = docs.select("text", "lang").dropna()
     counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

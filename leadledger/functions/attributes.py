@@ -179,12 +179,3 @@ def activation_fee(telco_code: Column, has_lead: Column) -> Column:
     return F.when(has_lead, F.coalesce(F.try_element_at(m, telco_code), F.lit(0))).otherwise(F.lit(0)).cast(
         "decimal(20,2)"
     )
-
-
-def classify_sender(sender: Column, telco_code: Column) -> Column:
-    """Sender group of a lead: its web channel, else SMS by carrier, else a label for review."""
-    return (
-        F.when(sender.isin(*rules.WEB_SENDERS), F.upper(sender))
-        .when((sender == "sms") | sender.isNull() & telco_code.isNotNull(), F.concat(F.lit("SMS_"), F.upper(telco_code)))
-        .otherwise(F.lit("REVIEW"))
-    )

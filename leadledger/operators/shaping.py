@@ -61,20 +61,17 @@ def with_total(df: DataFrame, keys: list[str], measures: list[Column], label: st
     one pass with grouping sets; null group values stay their own group, and labels are
     never summed."""
     g = df.groupingSets([keys, []], *keys).agg(*measures, F.grouping_id().alias("_gid"))
-    is_total = F.col("_gid") > 0
+    # Grouping sets give no row at all for no input, so the total's row is joined in: it is there in any case.
+    total = df.sparkSession.range(1).select(F.lit(True).alias("_total"))
+    g = g.withColumn("_is_total", F.col("_gid") > 0).join(total, F.col("_is_total") == F.col("_total"), "full")
+    is_total = F.col("_total").isNotNull()
+    counts = {f.name for f in g.schema if f.dataType.typeName() in ("long", "integer")}
     return g.select(
         *[F.when(is_total, F.lit(label)).otherwise(F.col(k).cast("string")).alias(k) for k in keys],
-        *[c for c in g.columns if c not in keys and c != "_gid"],
+        *[F.coalesce(c, F.lit(0)).alias(c) if c in counts else c for c in g.columns if c not in keys and c[0] != "_"],
     )
 
 
-def sort_report(df: DataFrame, keys: list, limit: int | None = None) -> DataFrame:
-    """Report order (keys as columns or `F.desc(...)`; ascending nulls last, as reports
-    read), with an optional head preview."""
-    out = df.orderBy(*[F.col(k).asc_nulls_last() if isinstance(k, str) else k for k in keys])
-    return out.limit(limit) if limit is not None else out
-
-
 def write_routes(df: DataFrame, path: str, route_col: str = "route") -> None:
     """One output folder per route value (`<path>/<route_col>=<value>`), in one write."""
     df.write.mode("overwrite").partitionBy(route_col).parquet(path)

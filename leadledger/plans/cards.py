@@ -19,7 +19,6 @@ from ..functions import attributes as A
 from ..functions.core import MONEY, add_months, in_month, upper_trim, utc_day, utc_instant, utc_month
 from ..operators.shaping import write_routes
 from ..sources.tables import Tables
-from .leads import placeholder_phones
 from .periods import resolve
 
 OFFER_SCHEMA = "struct<other: struct<lead_id: string>>"
@@ -121,8 +120,7 @@ def resolve_leads_best(apps: DataFrame, leads: DataFrame, card_bank_only_for_id:
 
 
 def resolve_card_leads_df(applications: DataFrame, offers: DataFrame, leads: DataFrame) -> DataFrame:
-    """Every (application, matching lead) pair; applications without a lead appear once.
-    Phone-only matches skip placeholder phones (see `placeholder_phones`)."""
+    """Every (application, matching lead) pair; applications without a lead appear once."""
     apps = applications.select("application_id", "lead_phone_number").join(
         smallest_telco_lead_id(offers), "application_id", "left"
     )
@@ -130,12 +128,7 @@ def resolve_card_leads_df(applications: DataFrame, offers: DataFrame, leads: Dat
     by_id = cb.filter(F.col("telco_lead_id").isNotNull()).select(
         F.col("telco_lead_id").alias("_k_tlid"), F.col("phone_number").alias("_k_phone"), F.col("lead_id")
     )
-    # A placeholder phone identifies nobody; matching on it would pair every
-    # application on it with every lead on it.
-    placeholders = placeholder_phones(leads).withColumnRenamed("phone_number", "_k_phone")
-    by_phone = cb.select(F.col("phone_number").alias("_k_phone"), F.col("lead_id")).join(
-        placeholders, "_k_phone", "left_anti"
-    )
+    by_phone = cb.select(F.col("phone_number").alias("_k_phone"), F.col("lead_id"))
     with_id = apps.filter(F.col("telco_lead_id").isNotNull())
     without = apps.filter(F.col("telco_lead_id").isNull())
     m1 = with_id.join(

@@ -8,12 +8,13 @@ each finished job in a manifest so a restarted run skips what is done.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import rules
-from ..functions.core import MONEY, add_months, canonical_id, with_vat
+from ..functions.core import MONEY, add_months, canonical_id, utc_month, with_vat
 from ..sources.sinks import (
     append_new_keys, read_csv_by_period, replace_period, replace_periods, table_exists, write_csv_by_period,
 )
@@ -184,8 +185,12 @@ def partner_month_totals_df(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("billed_rows"), F.coalesce(F.sum("fee"), F.lit(0)).cast(MONEY).alias("fee"),
         F.count_if(F.col("exception")).alias("exceptions"),
     )
-    # Every period with any activity, for every partner: a generated grid, not a join.
-    grid = rows.select("period").distinct().select(
+    # Every month of a statement or of card activity, billed or not, for every partner: a generated grid, not a join.
+    months = [t.loan_disbursals.select("statement_month"), t.lead_feedback.select("month"),
+              t.disbursal_statement.select("statement_month"), t.product_statement.select("statement_month"),
+              *[t.cards.select(utc_month(c)) for c in ("issued_at", "active_at")]]
+    periods = reduce(DataFrame.union, [m.toDF("period").distinct() for m in months]).dropna().distinct()
+    grid = periods.select(
         "period", F.explode(F.array(*[F.lit(p) for p in PARTNERS])).alias("partner")
     )
     j = grid.join(g, ["partner", "period"], "left")

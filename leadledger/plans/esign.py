@@ -34,7 +34,7 @@ def keep_one_signature(rows: DataFrame) -> DataFrame:
         F.col("status"), F.col("state_info"), F.col("lead_client_code"),
     )
     best = rows.groupBy("lead_phone_number", "lead_unique_token").agg(F.max(ranked).alias("_b"))
-    onboard = F.from_json(F.col("_b.state_info"), STATE_SCHEMA)["state_track"][0]["at"]
+    onboard = F.get(F.from_json(F.col("_b.state_info"), STATE_SCHEMA)["state_track"], 0)["at"]
     return best.select(
         "lead_phone_number", "lead_unique_token",
         F.col("_b.application_id").alias("application_id"), F.col("_b.status").alias("status"),
@@ -104,7 +104,7 @@ def explain_unmatched_signatures_df(esignatures: DataFrame, vendor_signatures: D
     v = vendor_signatures.filter(F.col("phone_number").isNotNull()).groupBy(F.col("phone_number").alias("_vp")).agg(
         F.max(F.col("month") < F.lit(period)).alias("_earlier"), F.max(F.col("month") > F.lit(period)).alias("_later")
     )
-    exp = our_month_rows(esignatures, period).filter(F.col("status") == "expired").select(
+    exp = keep_one_signature(our_month_rows(esignatures, period)).filter(F.col("status") == "expired").select(
         F.col("lead_phone_number").alias("_ep")
     ).distinct().withColumn("_expired", F.lit(True))
     apps = applications.filter(F.col("lead_phone_number").isNotNull()).select(

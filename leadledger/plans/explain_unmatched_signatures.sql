@@ -35,7 +35,7 @@ vv AS (
   SELECT phone_number, bool_or(month < (SELECT p FROM period)) AS earlier, bool_or(month > (SELECT p FROM period)) AS later
   FROM vendor_signatures WHERE phone_number IS NOT NULL GROUP BY phone_number
 ),
-ex AS (SELECT DISTINCT lead_phone_number AS phone_number FROM s WHERE status = 'expired'),
+ex AS (SELECT DISTINCT lead_phone_number AS phone_number FROM kept WHERE status = 'expired'),
 ap AS (SELECT DISTINCT lead_phone_number AS phone_number FROM applications WHERE lead_phone_number IS NOT NULL)
 SELECT e.phone_number, e.side,
   CASE WHEN coalesce(vv.earlier, false) THEN 'listed_earlier'

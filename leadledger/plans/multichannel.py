@@ -249,7 +249,7 @@ LEDGER_COLUMNS = ["source", "lead_id", "telco_code", "sender", "score_range", "l
 
 
 def recon_multichannel(spark: SparkSession, data_dir: str, period=None) -> DataFrame:
-    """Reconcile the multi-channel lender for one month (default: the close month)."""
+    """Monthly ledger of the multi-channel lender (default: the close month)."""
     t = Tables(spark, data_dir)
     p = _period(t, period)
     return recon_multichannel_df(t.leads, t.lead_feedback, t.disbursal_statement, p).select(*LEDGER_COLUMNS)

@@ -1,13 +1,8 @@
 -- Matched contracts where our side and the bank's side disagree on national id or band.
 WITH m AS (
 WITH s AS (SELECT DISTINCT * FROM product_statement),
--- Placeholder phones (more than 1000 sent leads) take part in no phone match.
-flagged AS (
-  SELECT phone_number FROM leads WHERE phone_number IS NOT NULL AND sent_at IS NOT NULL
-  GROUP BY phone_number HAVING count(*) > 1000
-),
 sk AS (
-  SELECT contract_no, CASE WHEN trim(phone_number) NOT IN (SELECT phone_number FROM flagged) THEN trim(phone_number) END AS ph,
+  SELECT contract_no, trim(phone_number) AS ph,
     CASE WHEN trim(national_id) <> '' THEN trim(national_id) END AS nid
   FROM s
 ),

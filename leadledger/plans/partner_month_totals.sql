@@ -234,8 +234,14 @@ b AS (SELECT * FROM billed WHERE period IS NOT NULL),
 g AS (
   SELECT partner, period, count(*) AS n, sum(fee) AS fee, count(*) FILTER (WHERE ex) AS ex FROM b GROUP BY partner, period
 ),
+periods AS (
+  SELECT statement_month AS period FROM loan_disbursals UNION SELECT month FROM lead_feedback
+  UNION SELECT statement_month FROM disbursal_statement UNION SELECT statement_month FROM product_statement
+  UNION SELECT CAST(date_trunc('month', timezone('UTC', issued_at)) AS DATE) FROM cards
+  UNION SELECT CAST(date_trunc('month', timezone('UTC', active_at)) AS DATE) FROM cards
+),
 grid AS (
-  SELECT DISTINCT b.period, p.partner FROM b,
+  SELECT DISTINCT b.period, p.partner FROM (SELECT period FROM periods WHERE period IS NOT NULL) b,
     (VALUES ('pct_lender'), ('multi_lender'), ('tier_bank'), ('card_bank')) p(partner)
 )
 SELECT grid.partner, grid.period, coalesce(g.n, 0) AS billed_rows, CAST(coalesce(g.fee, 0) AS DECIMAL(20,2)) AS fee,

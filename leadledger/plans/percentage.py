@@ -173,7 +173,7 @@ LEDGER_COLUMNS = ["contract_no", "lead_id", "phone_number", "band", "product_ban
 
 
 def recon_percentage_loans(spark: SparkSession, data_dir: str, period=None) -> DataFrame:
-    """Reconcile the percentage lender for one month (default: the close month)."""
+    """Monthly ledger of the percentage lender (default: the close month)."""
     t = Tables(spark, data_dir)
     p = resolve(t, period)
     return recon_percentage_loans_df(t.leads, t.loan_disbursals, p).select(*LEDGER_COLUMNS)

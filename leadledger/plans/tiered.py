@@ -20,7 +20,7 @@ from ..functions.phones import normalise_phone
 from ..operators.matching import two_way, waterfall
 from ..operators.shaping import with_total
 from ..sources.tables import Tables
-from .leads import eligible_tier_leads, latest_send_day, latest_send_day_per_phone_df, placeholder_phones, prepare_leads
+from .leads import eligible_tier_leads, latest_send_day, latest_send_day_per_phone_df, prepare_leads
 from .periods import resolve
 
 
@@ -78,30 +78,15 @@ def tier_leads(leads: DataFrame) -> DataFrame:
     )
 
 
-def _without_placeholder(df: DataFrame, phone_col: str, leads: DataFrame) -> DataFrame:
-    """`phone_col` set to null where it holds a placeholder phone (see `placeholder_phones`).
-    The placeholder list is an aggregate a few rows long, which AQE broadcasts."""
-    flagged = placeholder_phones(leads).select(F.col("phone_number").alias("_ph_flag"))
-    return df.join(flagged, df[phone_col] == flagged["_ph_flag"], "left").withColumn(
-        phone_col, F.when(F.col("_ph_flag").isNull(), F.col(phone_col))
-    ).drop("_ph_flag")
-
-
 def match_by_phone_then_nid_df(leads: DataFrame, product_statement: DataFrame,
                                period: _dt.date | None = None) -> DataFrame:
     """Waterfall match of distinct contracts: every lead on the same phone, else every
     lead with the same national id, else one residue row."""
     s = statement_keys(product_statement, period)
-    # A placeholder phone identifies nobody: it takes part in no phone match, so a
-    # contract on it cannot pair with the large share of leads carrying it.
-    s = _without_placeholder(s, "_phone", leads)
     l = tier_leads(leads).select(
         F.col("lead_id"), F.col("phone_number").alias("_l_phone"), F.col("nid").alias("_l_nid"),
         F.col("sent_at").alias("lead_sent_at"),
     )
-    # The lead side loses its placeholder phone keys too, before the shuffle, so the
-    # many leads on such a phone do not all land in one join partition.
-    l = _without_placeholder(l, "_l_phone", leads)
     tiers = [("phone", "_phone", "_l_phone"), ("nid", "_nid", "_l_nid")]
     return waterfall(s, l, tiers, "contract_no", ["lead_id", "lead_sent_at"])
 
@@ -162,7 +147,7 @@ LEDGER_COLUMNS = ["contract_no", "product_type", "lead_id", "match_tier", "score
 
 
 def recon_tiered_products(spark: SparkSession, data_dir: str, period=None) -> DataFrame:
-    """Reconcile the tiered-fee bank for one month (default: the close month)."""
+    """Monthly ledger of the tiered-fee bank (default: the close month)."""
     t = Tables(spark, data_dir)
     return recon_tiered_products_df(t.leads, t.product_statement, resolve(t, period)).select(*LEDGER_COLUMNS)
 

@@ -132,9 +132,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     those without words are alone in their class, as are those without a doc_id unless another has the same
     shingles.  Rows that repeat a doc_id should repeat its text too."""
     signed = materialize(signatures(docs))
-    sets = signed.where("shingle_set is not null").groupBy("shingle_set").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    sets = materialize(sets.where("doc_id is not null"))
+    # Repeated shingles count towards the signature, so documents of one shingle set can differ in it: take the first's.
+    sets = signed.where("shingle_set is not null and doc_id is not null").groupBy("shingle_set").agg(
+        F.min(F.struct("doc_id", "bands")).alias("first"))
+    sets = materialize(sets.select("shingle_set", "first.*"))
     pairs = materialize(candidate_pairs(sets))
     texts = materialize(texts_of(docs, pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()))
     both = pairs.join(texts.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text")), "left") \

@@ -420,10 +420,17 @@ def dropoff_qualifying_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dropoff_qualifying_pushes_df(Tables(spark, data_dir).pushes)
 
 
+def without_billed(ledger: DataFrame, history: DataFrame, period: _dt.date) -> DataFrame:
+    """The ledger of `period` without cards that `history` (card_no, period) bills for an earlier month.  The month's
+    own entries don't count, so a rerun gives the same ledger."""
+    earlier = history.filter(F.col("period") < F.lit(period)).select("card_no")
+    return ledger.join(earlier, "card_no", "left_anti")
+
+
 def recon_dropoff_df(applications: DataFrame, cards: DataFrame, pushes: DataFrame, period: _dt.date,
                      history: DataFrame | None = None) -> DataFrame:
     """First-issued cards of the month whose application had a qualifying push before the
-    card was issued; cards already in the billed history are left out."""
+    card was issued; cards in the billed history of an earlier month are left out."""
     fc = first_cards(cards).filter(_in_period("issued_at", period))
     apps = first_application_per_token(applications).select("lead_unique_token", "application_id")
     j = fc.join(apps, "lead_unique_token")
@@ -432,7 +439,7 @@ def recon_dropoff_df(applications: DataFrame, cards: DataFrame, pushes: DataFram
     out = j.select("card_no", "application_id", utc_day("issued_at").alias("issued_date"),
                    F.lit(rules.DROPOFF_FEE).cast(MONEY).alias("fee"), utc_month("issued_at").alias("period")).distinct()
     if history is not None:
-        out = out.join(history.select("card_no"), "card_no", "left_anti")
+        out = without_billed(out, history, period)
     return out
 
 

@@ -359,6 +359,7 @@ def run_monthly_close(spark: SparkSession, data_dir: str, period=None, path: str
     done = set()
     if table_exists(spark, manifest):
         done = {r["job"] for r in spark.read.parquet(manifest).filter(F.col("period") == F.lit(p)).collect()}
+    history = f"{out}/dropoff_history"
     published = 0
     for job, (build, columns) in CLOSE_JOBS.items():
         if job in done:
@@ -367,20 +368,17 @@ def run_monthly_close(spark: SparkSession, data_dir: str, period=None, path: str
             break
         # The month's ledger feeds the published table and every side output: it is
         # kept in memory (spilling to disk) while they are written, then released.
-        ledger = build(t, p).persist()
+        ledger = build(t, p)
+        if job == "recon_dropoff" and table_exists(spark, history):
+            ledger = cards.without_billed(ledger, spark.read.parquet(history), p)
+        ledger = ledger.persist()
         try:
             target = replace_period(ledger.select(*columns), f"{out}/{job}", p)
             rows = spark.read.parquet(target).count()
             for name, side in CLOSE_EXTRAS.get(job, lambda t, p, ledger: {})(t, p, ledger).items():
                 replace_period(side, f"{out}/{job}__{name}", p)
             if job == "recon_dropoff":
-                history = f"{out}/dropoff_history"
-                if table_exists(spark, history):
-                    billed = spark.read.parquet(history).select("card_no")
-                    month = ledger.join(billed, "card_no", "left_anti")
-                else:
-                    month = ledger
-                append_new_keys(month.select("card_no", "application_id", "period", "fee"), history, ["card_no"])
+                append_new_keys(ledger.select("card_no", "application_id", "period", "fee"), history, ["card_no"])
         finally:
             ledger.unpersist()
         # Recorded last, once all of the job's outputs are in place; jobs already recorded

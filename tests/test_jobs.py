@@ -146,3 +146,22 @@ def test_dropoff_history_bills_each_card_once(spark, sf001, tmp_path):
     for p in sorted(set(months)):
         single |= {r["card_no"] for r in cards.recon_dropoff_df(t.applications, t.cards, t.pushes, p).collect()}
     assert {r["card_no"] for r in rows} == single
+
+
+def test_published_dropoff_ledger_leaves_out_cards_of_earlier_months_only(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(close, "CLOSE_JOBS", {"recon_dropoff": close.CLOSE_JOBS["recon_dropoff"]})
+    t = Tables(spark, sf001)
+    billed = cards.recon_dropoff_df(t.applications, t.cards, t.pushes, None).orderBy("period", "card_no").collect()
+    month = max({r["period"] for r in billed}, key=lambda p: sum(r["period"] == p for r in billed))
+    before, same, *others = [r for r in billed if r["period"] == month]
+    # Made up for the test: the first card was billed a month before its issue date was restated.
+    earlier = (month - dt.timedelta(days=1)).replace(day=1)
+    rows = [(r["card_no"], r["application_id"], p, r["fee"]) for r, p in ((before, earlier), (same, month))]
+    path = str(tmp_path / "close")
+    spark.createDataFrame(rows, "card_no string, application_id long, period date, fee decimal(20,2)").write.parquet(
+        f"{path}/dropoff_history")
+    close.run_monthly_close(spark, sf001, period=month, path=path)
+    published = spark.read.parquet(f"{path}/recon_dropoff").collect()
+    assert {r["card_no"] for r in published} == {r["card_no"] for r in (same, *others)}
+    history = spark.read.parquet(f"{path}/dropoff_history").groupBy("card_no").count().collect()
+    assert {r["card_no"]: r["count"] for r in history} == {r["card_no"]: 1 for r in (before, same, *others)}

@@ -7,11 +7,12 @@ earliest shingle.  A shingle stops once its next arrival is later than every
 slot's first, so long documents cost little more than one arrival a shingle.  Two
 signatures agree in a slot with the probability Jaccard of the documents.
 
-Documents that agree in a whole band of slots share a bucket.  They are not paired
-with each other: each is compared with the bucket's hubs, the members that share
-the most buckets with others, which is where the original of a group of copies
-stands.  A pair links when the Jaccard similarity of its shingle sets is 0.8 or
-more, and linked documents form a class.
+Documents that agree in a whole band of slots share a bucket.  A pair links when the
+Jaccard similarity of its shingle sets is 0.8 or more, and linked documents form a
+class.  Each bucket is first compared with its hub, the member that shares the most
+buckets with others, which is where the original of a group of copies stands.  While a
+bucket holds several classes, further members become hubs and are compared with those
+outside their class, so in the end any two of a bucket are in one class or were compared.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ WORDS = 5
 SIMILARITY = 0.8
 #: At a similarity of 0.8 the chance to share no band is (1 - 0.8 ** 4) ** 20, about 3 in 100,000.
 BANDS, ROWS = 20, 4
+BUCKET = ["band", "value"]
+#: A bucket has one hub in the first round, and in each later one up to so many times as many as before.
+MORE_HUBS = 8
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,15 +105,53 @@ def jaccard(pairs: DataFrame, words: int = WORDS) -> DataFrame:
     return pairs.mapInArrow(compare, pairs.select(*kept).schema.add("similarity", "double"))
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """(left, right) pairs of rows of `sets` (doc_id, bands): each document with the hub of every bucket it is in."""
+def bucket_members(sets: DataFrame) -> DataFrame:
+    """(doc_id, band, value, degree, label) for each row of `sets` (doc_id, bands) in each bucket that it shares.  degree
+    grows with the members it meets, and label is its class, so far its own doc_id."""
     entries = sets.select("doc_id", F.posexplode("bands").alias("band", "value"))
-    shared = entries.groupBy("band", "value").agg(F.count("*").alias("members")).where("members > 1")
-    members = materialize(entries.join(shared, ["band", "value"]))
+    shared = entries.groupBy(*BUCKET).agg(F.count("*").alias("members")).where("members > 1")
+    members = materialize(entries.join(shared, BUCKET))
     degree = members.groupBy("doc_id").agg(F.sum(F.log("members")).alias("degree"))
-    hubs = members.join(degree, "doc_id").groupBy("band", "value").agg(F.max(F.struct("degree", "doc_id")).alias("hub"))
-    pairs = members.join(hubs, ["band", "value"]).select(F.col("doc_id").alias("left"), F.col("hub.doc_id").alias("right"))
-    return pairs.where("left != right").distinct()
+    return members.drop("members").join(degree, "doc_id").withColumn("label", F.col("doc_id"))
+
+
+def unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets with more than one class, with `main`, the size and label of the bucket's largest."""
+    sizes = members.groupBy(*BUCKET, "label").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy(*BUCKET).agg(F.max(F.struct("size", "label")).alias("main"), F.count("*").alias("classes"))
+    return members.drop("main").join(mixed.where("classes > 1").drop("classes"), BUCKET)
+
+
+def hubs_of(members: DataFrame, most: int) -> DataFrame:
+    """(band, value, hub, hub_label): up to `most` hubs of each bucket of unsettled members.  The largest class gives none,
+    as the others are compared with all of it."""
+    free = members.where("main.size = 1 or label != main.label")
+    best = free.groupBy(*BUCKET, F.pmod(F.xxhash64("doc_id"), F.lit(most)).alias("part")).agg(
+        F.max(F.struct("degree", "doc_id", "label")).alias("best"))
+    return best.select(*BUCKET, F.col("best.doc_id").alias("hub"), F.col("best.label").alias("hub_label"))
+
+
+def find_links(docs: DataFrame, sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links (left, right) between rows of `sets` (doc_id, bands), whose texts are in `docs`, and (doc_id, label), the class
+    of each linked document.  Any two documents of a bucket are in one class or were compared."""
+    members, most = materialize(bucket_members(sets)), 1
+    texts = materialize(texts_of(docs, members.select("doc_id").distinct()))
+    left, right = (texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")) for side in ("left", "right"))
+    links = members.select(F.col("doc_id").alias("left"), F.col("doc_id").alias("right")).limit(0)
+    classes = members.select("doc_id", "label").limit(0)
+    while not (members := materialize(unsettled(members))).isEmpty():
+        hubs = materialize(hubs_of(members, most))
+        pairs = members.join(hubs, BUCKET).where("label != hub_label").select(
+            F.least("doc_id", "hub").alias("left"), F.greatest("doc_id", "hub").alias("right")).distinct()
+        found = materialize(jaccard(pairs.join(left, "left").join(right, "right")).where(F.col("similarity") >= similarity))
+        members = members.join(hubs.select(*BUCKET, F.col("hub").alias("doc_id")), [*BUCKET, "doc_id"], "left_anti")
+        if not found.isEmpty():
+            links = links.union(found.select("left", "right")).distinct()
+            ends = links.select(F.explode(F.array("left", "right")).alias("doc_id"), F.struct("left", "right").alias("key"))
+            classes = min_label_components(ends.select("doc_id", F.col("doc_id").alias("label")).distinct(), ends, ["doc_id"])
+            members = members.drop("label").join(classes, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+        most *= MORE_HUBS
+    return links, classes
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -128,7 +170,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """(doc_id, class_id, links, text_key) for every row of `docs` (doc_id, text).
 
     class_id is the smallest doc_id of the documents joined by links, and links counts the document's own links
-    to documents with another shingle set.  Documents of fewer than five words have one shingle of all their words;
+    found to documents with another shingle set; two documents that others have joined already are not compared.  Documents of fewer than five words have one shingle of all their words;
     those without words are alone in their class, as are those without a doc_id unless another has the same
     shingles.  Rows that repeat a doc_id should repeat its text too."""
     signed = materialize(signatures(docs))
@@ -136,15 +178,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     sets = signed.where("shingle_set is not null and doc_id is not null").groupBy("shingle_set").agg(
         F.min(F.struct("doc_id", "bands")).alias("first"))
     sets = materialize(sets.select("shingle_set", "first.*"))
-    pairs = materialize(candidate_pairs(sets))
-    texts = materialize(texts_of(docs, pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()))
-    both = pairs.join(texts.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text")), "left") \
-        .join(texts.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text")), "right")
-    links = materialize(jaccard(both).where(F.col("similarity") >= similarity))
-    ends = links.select("left", "right", F.explode(F.array("left", "right")).alias("doc_id"))
-    linked = ends.groupBy("doc_id").agg(F.count("*").alias("links"))
-    classes = min_label_components(linked.select("doc_id", F.col("doc_id").alias("label")),
-                                   ends.select("doc_id", F.struct("left", "right").alias("key")), ["doc_id"])
+    links, classes = find_links(docs, sets.select("doc_id", "bands"), similarity)
+    linked = links.select(F.explode(F.array("left", "right")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
     of_set = sets.select("shingle_set", "doc_id").join(classes, "doc_id", "left").join(linked, "doc_id", "left").select(
         "shingle_set", F.coalesce("label", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
     # Texts without words would all meet in one task as null keys, so they pass the join by.

@@ -84,6 +84,17 @@ def test_near_duplicates_join_edited_copies_only(docs):
     assert all(classes[i] == i for i in (0, 1, 2, 5, 6, 11, 12, 13, *range(15, 25)))
 
 
+def test_near_duplicates_join_a_family_without_a_common_original(spark):
+    rng = random.Random(11)
+    version, family = sentence(rng, 300).split(), []
+    for i in range(250):  # each has a similarity of 0.83 to the one before
+        at = rng.randrange(277)
+        version = version[:at] + sentence(rng, 23).split() + version[at + 23:]
+        family.append((i, " ".join(version)))
+    found = near.near_duplicates(spark.createDataFrame(family, "doc_id long, text string")).collect()
+    assert {row.class_id for row in found} == {0}
+
+
 def test_tokens_equal_the_library_and_decode_exactly(docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, library = tokens.read_tokenizer(file), Tokenizer.from_file(file)

@@ -1,11 +1,12 @@
 """Near duplicates by ProbMinHash signatures, banding and exact verification.
 
-A document is its set of five-word shingles, each weighted by 1 + ln(count).
+A document is its set of five-word shingles.  All weigh the same however often they are
+repeated, as links are judged by the sets.
 ProbMinHash lets every shingle arrive as a Poisson process with its weight as the
 rate; each arrival falls on a random slot of the signature, which keeps its
 earliest shingle.  A shingle stops once its next arrival is later than every
-slot's first, so long documents cost little more than one arrival a shingle.  Two
-signatures agree in a slot with the probability Jaccard of the documents.
+slot's first, so long documents cost little more than one arrival a shingle.  With equal
+weights, two signatures agree in a slot with the Jaccard similarity of the sets.
 
 Documents that agree in a whole band of slots share a bucket.  A pair links when the
 Jaccard similarity of its shingle sets is 0.8 or more, and linked documents form a
@@ -36,16 +37,15 @@ BUCKET = ["band", "value"]
 MORE_HUBS = 8
 
 
-def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of all texts, sorted within each, their counts, and the text that each belongs to."""
+def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of all texts, sorted within each, and the text that each belongs to."""
     hashes, counts = shingle_hashes(*word_hashes(texts), words)
     row = np.repeat(np.arange(len(texts)), counts)
     order = np.lexsort((hashes, row))
     hashes, row = hashes[order], row[order]
     first = np.ones(len(hashes), bool)
     first[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
-    at = np.flatnonzero(first)
-    return hashes[at], np.diff(at, append=len(hashes)), row[at]
+    return hashes[first], row[first]
 
 
 def prob_min_hash(hashes: np.ndarray, weights: np.ndarray, row: np.ndarray, rows: int, slots: int) -> np.ndarray:
@@ -70,12 +70,12 @@ def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, words: int
     signature; the last two are null where the text has no words."""
 
     def sign(texts: pa.Array) -> list[pa.Array]:
-        hashes, counts, row = shingle_sets(texts, words)
+        hashes, row = shingle_sets(texts, words)
         sizes = np.bincount(row, minlength=len(texts))
         ends = np.cumsum(sizes)
         sums = np.concatenate([[0], np.cumsum(mix(hashes + np.uint64(7)), dtype=np.uint64)]).astype(np.uint64)
         whole = mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).astype(np.int64)
-        slots = prob_min_hash(hashes, 1 + np.log(counts), row, len(texts), bands * rows).reshape(len(texts), bands, rows)
+        slots = prob_min_hash(hashes, np.ones(len(hashes)), row, len(texts), bands * rows).reshape(len(texts), bands, rows)
         key = np.zeros((len(texts), bands), np.uint64)
         for k in range(rows):
             key = mix(key * np.uint64(31) + slots[:, :, k] + np.uint64(k))
@@ -95,7 +95,7 @@ def jaccard(pairs: DataFrame, words: int = WORDS) -> DataFrame:
         for batch in pieces(batches, "left_text"):
             n = batch.num_rows
             sets = [shingle_sets(batch.column(c), words) for c in ("left_text", "right_text")]
-            hashes, row = np.concatenate([s[0] for s in sets]), np.concatenate([s[2] for s in sets])
+            hashes, row = np.concatenate([s[0] for s in sets]), np.concatenate([s[1] for s in sets])
             order = np.lexsort((hashes, row))
             hashes, row = hashes[order], row[order]
             both = np.bincount(row[1:][(hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])], minlength=n)
@@ -174,7 +174,6 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     those without words are alone in their class, as are those without a doc_id unless another has the same
     shingles.  Rows that repeat a doc_id should repeat its text too."""
     signed = materialize(signatures(docs))
-    # Repeated shingles count towards the signature, so documents of one shingle set can differ in it: take the first's.
     sets = signed.where("shingle_set is not null and doc_id is not null").groupBy("shingle_set").agg(
         F.min(F.struct("doc_id", "bands")).alias("first"))
     sets = materialize(sets.select("shingle_set", "first.*"))

@@ -95,6 +95,15 @@ def test_near_duplicates_join_a_family_without_a_common_original(spark):
     assert {row.class_id for row in found} == {0}
 
 
+def test_near_duplicates_join_copies_with_a_repeated_line(spark):
+    rng, rows = random.Random(12), []
+    for i in range(0, 80, 2):
+        text, line = sentence(rng, 104), sentence(rng, 17)  # the line adds 21 shingles to 100
+        rows += [(i, text), (i + 1, f"{text} " + f"{line}\n" * 50)]
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(row.class_id == row.doc_id // 2 * 2 for row in found)
+
+
 def test_tokens_equal_the_library_and_decode_exactly(docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, library = tokens.read_tokenizer(file), Tokenizer.from_file(file)

@@ -2,7 +2,8 @@
 
 The filter holds a bigram once for each level of its quantised count, 1, 2, 4, ...:
 a reader probes level after level until one is missing and so learns the count to a factor of
-two.  It is broadcast to the workers; its size follows the corpus up to a fixed bound.
+two.  Its size follows the corpus, so it is broadcast in rounds of bounded size, and each
+round reads the counts of the bigrams in its part of the filter.
 
 The corpus is coded once: a piece is a run of documents as numbers into a list of
 its distinct tokens.  All further steps work on pieces.  Counts are
@@ -15,6 +16,8 @@ space are words, with A-Z lower-cased, and every text has one end token after it
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -27,8 +30,8 @@ from .text import in_fold, mix, pieces, span_hashes, utf8
 PIECE_BYTES = 8 << 20
 #: A range of hashes for each so many bytes of text.
 RANGE_BYTES = 16 << 20
-#: Bits for each stored level of a bigram, probes for each, and the most bits that a filter has (256 MB).
-LEVEL_BITS, PROBES, MOST_BITS = 8, 4, 1 << 31
+#: Bits for each stored level of a bigram, probes for each, and the most bits that are broadcast at once (128 MB).
+LEVEL_BITS, PROBES, MOST_BITS = 8, 4, 1 << 30
 #: Contexts seen much less often than this rely on single tokens.
 TRUSTED = 100
 END = np.uint64(0x5851F42D4C957F2D)
@@ -143,13 +146,13 @@ def probes_of(hashes: np.ndarray, level: int, bits: int | np.ndarray) -> list[np
     return [((one + np.uint64(k) * two) % np.asarray(bits, np.uint64)).astype(np.int64) for k in range(PROBES)]
 
 
-def filter_segments(bigram_parts: DataFrame, ranges: int) -> DataFrame:
+def filter_segments(bigram_parts: DataFrame) -> DataFrame:
     """(at, bits, once): the filter's segment for each range, and the number of bigrams seen once."""
 
     def build(table: pa.Table) -> pa.Table:
         distinct, counts, _ = merged(table, np.uint32)
         levels = np.floor(np.log2(np.maximum(counts, 1))).astype(int) + 1
-        size = int(min(max(64, levels.sum() * LEVEL_BITS), MOST_BITS // ranges)) + 7 & ~7
+        size = int(max(64, levels.sum() * LEVEL_BITS)) + 7 & ~7
         bits = np.zeros(size, bool)
         for level in range(1, levels.max(initial=0) + 1):
             for probe in probes_of(distinct[levels >= level], level, size):
@@ -160,19 +163,27 @@ def filter_segments(bigram_parts: DataFrame, ranges: int) -> DataFrame:
     return bigram_parts.groupBy("at").applyInArrow(build, "at int, bits binary, once long")
 
 
+def ranges_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """The range of each hash, as `in_ranges` has it."""
+    return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+
+
 class CountFilter:
-    """Reads quantised bigram counts from the segments."""
+    """Reads the levels of quantised bigram counts from the segments of the ranges from `first` to before `last`."""
 
-    def __init__(self, segments: dict[int, bytes], ranges: int):
-        self.ranges = ranges
-        self.sizes = np.array([8 * len(segments.get(k, b"\0" * 8)) for k in range(ranges)], np.uint64)
+    def __init__(self, segments: dict[int, bytes], first: int, last: int, ranges: int):
+        self.first, self.last, self.ranges = first, last, ranges
+        held = [segments.get(k, b"\0" * 8) for k in range(first, last)]
+        self.sizes = np.array([8 * len(bits) for bits in held], np.uint64)
         self.firsts = (np.cumsum(self.sizes) - self.sizes).astype(np.int64)
-        self.bits = np.frombuffer(b"".join(segments.get(k, b"\0" * 8) for k in range(ranges)), np.uint8)
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """0 for a missing bigram, else the middle of its level."""
-        at = ((hashes >> np.uint64(32)) * np.uint64(self.ranges) >> np.uint64(32)).astype(np.int64)
-        low, levels, going = hashes.astype(np.uint32), np.zeros(len(hashes), np.int64), np.arange(len(hashes))
+        self.bits = np.frombuffer(b"".join(held), np.uint8)
+
+    def levels(self, hashes: np.ndarray) -> np.ndarray:
+        """The level of each bigram that is in these ranges, in order; 0 for a missing one."""
+        at = ranges_of(hashes, self.ranges)
+        here = (at >= self.first) & (at < self.last)
+        at, low = at[here] - self.first, hashes[here].astype(np.uint32)
+        levels, going = np.zeros(len(low), np.uint8), np.arange(len(low))
         while len(going):
             level = int(levels[going[0]]) + 1
             held = np.ones(len(going), bool)
@@ -181,7 +192,40 @@ class CountFilter:
                 held &= (self.bits[probe >> 3] >> (7 - (probe & 7)) & 1).astype(bool)
             going = going[held]
             levels[going] = level
-        return np.where(levels > 0, 2.0 ** (levels - 1) * np.where(levels > 1, 1.4, 1), 0)
+        return levels
+
+
+def round_edges(sizes: dict[int, int], ranges: int) -> list[int]:
+    """The first range of each round, and `ranges` at the end.  sizes: the bits of each range's segment."""
+    edges, total = [0], 0
+    for at in sorted(sizes):
+        if total and total + sizes[at] > MOST_BITS:
+            edges.append(at)
+            total = 0
+        total += sizes[at]
+    return [*edges, ranges]
+
+
+def bigram_levels(coded: DataFrame, segments: DataFrame, edges: list[int]) -> DataFrame:
+    """(piece, first, levels) for each piece and round: the levels of its bigrams in the round's ranges, a byte each."""
+    context, done = coded.sparkSession.sparkContext, []
+    for first, last in zip(edges, edges[1:]):
+        rows = segments.where(F.col("at").between(first, last - 1)).select("at", "bits").collect()
+        shared = context.broadcast(({row["at"]: bytes(row["bits"]) for row in rows}, first, last, edges[-1]))
+        del rows
+
+        def read(batches, shared=shared, first=first):
+            bigrams = CountFilter(*shared.value)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    tokens = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["numbers"], np.int32)]
+                    levels = bigrams.levels(pair_hashes(tokens, np.array(row["sizes"])))
+                    yield pa.RecordBatch.from_arrays([pa.array([row["piece"]], pa.int64()), pa.array([first], pa.int64()),
+                                                      pa.array([levels.tobytes()], pa.binary())], names=["piece", "first", "levels"])
+
+        done.append(materialize(coded.select("piece", "sizes", "words", "numbers").mapInArrow(read, "piece long, first long, levels binary")))
+        shared.destroy()
+    return reduce(DataFrame.union, done)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -197,14 +241,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
     coded = materialize(code_corpus(docs))
     totals = materialize(total_counts(parts(coded, ranges, bigrams=False)))
     tokens, types, once = totals.agg(F.sum("tokens"), F.sum("types"), F.sum("once")).first()
-    segments = filter_segments(parts(coded, ranges, bigrams=True), ranges).collect()
-    pairs_once = sum(row["once"] for row in segments)
+    segments = materialize(filter_segments(parts(coded, ranges, bigrams=True)))
+    sums = segments.select("at", (8 * F.octet_length("bits")).alias("size"), "once").collect()
+    pairs_once = sum(row["once"] for row in sums)
+    edges = round_edges({row["at"]: row["size"] for row in sums}, ranges)
+    levels = bigram_levels(coded, segments, edges)
     tokens, types, once = tokens or 0, types or 0, once or 0
-    shared = docs.sparkSession.sparkContext.broadcast(({row["at"]: bytes(row["bits"]) for row in segments}, ranges))
     new, new_pair = (once + 1) / (tokens + 2), (pairs_once + 1) / (tokens + 2)
 
     def score(batches):
-        bigrams = CountFilter(*shared.value)
         for batch in batches:
             for row in batch.to_pylist():
                 known = np.frombuffer(b"".join(part["totals"] for part in row["parts"]), np.int64)
@@ -218,7 +263,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 before = np.concatenate([[end], numbers[:-1]])
                 before[np.cumsum(sizes) - sizes] = end
                 context = known[before]
-                pair = np.minimum(bigrams.counts(pair_hashes(hashes[numbers], sizes)), np.minimum(count, context))
+                at, level = ranges_of(pair_hashes(hashes[numbers], sizes), ranges), np.zeros(len(numbers))
+                for part, last in zip(row["levels"], edges[1:]):
+                    level[(at >= part["first"]) & (at < last)] = np.frombuffer(part["levels"], np.uint8)
+                middle = np.where(level > 0, 2.0 ** (level - 1) * np.where(level > 1, 1.4, 1), 0)  # of the counts of a level
+                pair = np.minimum(middle, np.minimum(count, context))
                 trust = (1 - new_pair) * context / (context + TRUSTED)
                 both = np.log10(trust * pair / np.maximum(context, 1) + (1 - trust) * alone)
                 sums = [np.bincount(text, x, len(sizes)) for x in (count > 0, base, both)]
@@ -228,8 +277,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     answers = totals.groupBy("piece").agg(F.array_sort(F.collect_list(F.struct("at", "totals"))).alias("parts"))
+    counted = levels.groupBy("piece").agg(F.array_sort(F.collect_list(F.struct("first", "levels"))).alias("levels"))
     ids = docs.schema["doc_id"].dataType.simpleString()
-    return coded.select("piece", "docs", "sizes", "words", "numbers").join(answers, "piece").mapInArrow(
+    return coded.select("piece", "docs", "sizes", "words", "numbers").join(answers, "piece").join(counted, "piece").mapInArrow(
         score, f"doc_id {ids}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -141,6 +141,15 @@ def test_fluency_counts_tokens_exactly(docs, texts):
         assert row.score <= 0
 
 
+def test_fluency_does_not_depend_on_the_size_of_a_broadcast(docs, monkeypatch):
+    monkeypatch.setattr(fluency, "RANGE_BYTES", 2000)
+    learn, scores = docs.withColumn("learn", F.col("doc_id") % 3 > 0), []
+    for most in (1 << 30, 1 << 13):
+        monkeypatch.setattr(fluency, "MOST_BITS", most)
+        scores.append({row.doc_id: row.score for row in fluency.score_texts(learn).collect()})
+    assert scores[0] == scores[1]
+
+
 def test_licenses_in_the_middle_of_texts(spark):
     rng = random.Random(1)
     notices = spark.createDataFrame(licenses.NOTICES, "license string, notice string")

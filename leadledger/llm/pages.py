@@ -4,7 +4,10 @@ Pages of one host share a template, so the element that holds the article has th
 same path on all of them.  Every page scores its containers by the text outside
 links in them; the scores are votes for paths of tags and classes (digits generalised),
 summed for each host.  Each page is then read again and gives the text below the host's winning path,
-or below its own best container where it has no such path.
+or below its own best container where it has no such path, with what stands beside that and is article text too.
+
+Names such as `sidebar` or `widget` mark what surrounds an article, but also stand in the names of articles' own
+containers.  They take an element out only if all that is so named is short or mostly links, and else lower its votes.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
           "var", "wbr"}
 #: Tags whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Tags, and words in class, id or role, of what surrounds an article.
 AROUND = RAW | {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select", "svg"}
 AROUND_NAME = re.compile(
@@ -36,6 +40,12 @@ AROUND_NAME = re.compile(
     r"footer|form|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification|outbrain|pager|"
     r"pagination|popup|promo\w*|related|replies|responses|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|"
     r"taboola|toolbar|widget)(?:$|[\s_-]|\d)", re.I)
+#: Names of what readers wrote, which can be long.
+READERS = re.compile(r"(?:comments|replies|responses|comments?[_-](?:area|list|section)|disqus[\w-]*)", re.I)
+#: Text under a name is short below so many characters, or below this part of the page's text.
+SHORT, SHORT_PART = 200, 0.25
+#: Votes for text under a name; characters of a paragraph that is article text beside the winning container.
+NAMED_WORTH, PARAGRAPH = 0.5, 80
 #: A tag of the first kind ends an open one of the second kind at once.
 CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
@@ -48,8 +58,26 @@ class Element:
         self.tag, self.parent = tag, parent
         classes = ".".join(sorted(re.sub(r"\d+", "#", names).lower().split())[:3])
         self.path = (f"{parent.path}>" if parent else "") + tag + (f".{classes}" if classes else "")
-        whole_page = tag in ("html", "body", "main", "article")
-        self.around = bool(parent and parent.around) or tag in AROUND or not whole_page and bool(AROUND_NAME.search(names))
+        signs = [] if tag in ("html", "body", "main", "article") else [n for n in names.lower().split() if AROUND_NAME.search(n)]
+        # What stands inside a line is short.
+        self.around = bool(parent and parent.around) or tag in AROUND or bool(signs) and tag in INLINE or any(map(READERS.fullmatch, signs))
+        #: The names, of this element and those around it, that may mark what surrounds an article.
+        self.signs: list[list[str]] = (parent.signs if parent else []) + ([signs] if signs else [])
+
+
+def without_surroundings(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks without those in an element whose names all stand for little text or mostly links on this page.  Main
+    headings stay, and so does everything where nothing else is left."""
+    sizes: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+    for element, text, linked in blocks:
+        for name in {name for signs in element.signs for name in signs}:
+            sizes[name][0] += len(text)
+            sizes[name][1] += linked
+    least = max(SHORT, SHORT_PART * sum(len(text) for _, text, _ in blocks))
+    minor = {name for name, (size, linked) in sizes.items() if size < least or 2 * linked > size}
+    kept = [(element, text, linked) for element, text, linked in blocks
+            if element.tag == "h1" and 2 * linked <= len(text) or not any(minor.issuperset(signs) for signs in element.signs)]
+    return kept or [block for block in blocks if 2 * block[2] <= len(block[1])]
 
 
 def blocks_of(html: str) -> list[tuple[Element, str, int]]:
@@ -103,7 +131,7 @@ def blocks_of(html: str) -> list[tuple[Element, str, int]]:
             elif not found[3].endswith("/") or tag not in ("svg", "path"):
                 stack.append(Element(tag, stack[-1], names))
     flush()
-    return blocks
+    return without_surroundings(blocks)
 
 
 def container_scores(blocks: list[tuple[Element, str, int]]) -> dict[str, float]:
@@ -111,7 +139,7 @@ def container_scores(blocks: list[tuple[Element, str, int]]) -> dict[str, float]
     what is deeper.  `article` and `main` count the whole text below them and a little more."""
     scores: dict[str, float] = defaultdict(float)
     for element, text, linked in blocks:
-        worth, share = max(0, len(text) - 2 * linked), 1.0
+        worth, share = max(0, len(text) - 2 * linked) * (NAMED_WORTH if element.signs else 1), 1.0
         if element.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "td", "dd", "dt"):
             element = element.parent
         while element is not None and element.tag:
@@ -124,10 +152,30 @@ def best(scores: dict[str, float]) -> str | None:
     return min(scores, key=lambda path: (-scores[path], path), default=None)
 
 
+def is_below(element: Element, path: str) -> bool:
+    return element.path == path or element.path.startswith(f"{path}>")
+
+
+def widened(blocks: list[tuple[Element, str, int]], path: str) -> str:
+    """`path`, or the one around it as long as most of the text that this adds is headings and paragraphs of an article."""
+    named = min(len(element.signs) for element, _, _ in blocks if is_below(element, path))
+    while ">" in path and path.rsplit(">", 1)[1].split(".")[0] not in ("article", "main", "body"):
+        wider = path.rsplit(">", 1)[0]
+        added = [block for block in blocks if is_below(block[0], wider) and not is_below(block[0], path)]
+        article = sum(len(text) for element, text, linked in added if 4 * linked <= len(text) and (
+            element.tag in HEADINGS or len(text) >= PARAGRAPH and len(element.signs) <= named))
+        if 4 * article < 3 * sum(len(text) for _, text, _ in added):
+            break
+        path = wider
+    return path
+
+
 def text_below(blocks: list[tuple[Element, str, int]], path: str | None) -> str:
-    """Text of the blocks below `path`, one a line."""
-    below = [text for element, text, _ in blocks if element.path == path or element.path.startswith(f"{path}>")]
-    return "\n".join(below)
+    """Text of the blocks below `path` and of the article text around it, one a line; empty where nothing is below `path`."""
+    if path is None or not any(is_below(element, path) for element, _, _ in blocks):
+        return ""
+    path = widened(blocks, path)
+    return "\n".join(text for element, text, _ in blocks if is_below(element, path))
 
 
 def host_of(url: Column) -> Column:

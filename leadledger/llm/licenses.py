@@ -4,7 +4,8 @@ Texts and notices are cut into overlapping windows of words, and each window has
 MinHash signature of its three-word shingles with one value a band.  A notice of five
 words or more shares at least half of some text window's shingles, so with 12 bands it is missed
 once in 4,000 times at worst; longer notices have several windows and are missed far less often.
-A shared band retrieves the notice.  It matches where enough of its
+Notices of three or four words would be a small part of a window, so the text is searched
+for each of their shingles instead.  A shared band or shingle retrieves the notice.  It matches where enough of its
 shingles stand together in the text around that window, which is checked exactly.
 """
 
@@ -28,10 +29,16 @@ NOTICES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("CC-BY-4.0", "CC BY 4.0"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 ]
 SHINGLE, WINDOW, STRIDE = 3, 8, 3
-#: One number for each band: exclusive or with it puts the shingles' hashes in another order.
-SEEDS = [k * 0x1E3779B97F4A7C15 % 2 ** 63 for k in range(1, 13)]
+#: Notices of fewer words are searched for by single shingles.
+LEAST_WORDS = 5
+#: One number for each band: exclusive or with it puts the shingles' hashes in another order.  Their first bits decide
+#: most, so the numbers are spread evenly over all 64 bits, the sign among them.
+SEEDS = [k * 0x9E3779B97F4A7C15 % 2 ** 64 - 2 ** 63 for k in range(1, 13)]
 
 
 def words_of(text: Column) -> Column:
@@ -71,6 +78,14 @@ def window_bands(rows: DataFrame, keys: list[str]) -> DataFrame:
     return windows.select(*keys, F.col("starts").alias("start"), F.posexplode(F.array(*names)).alias("band", "value"))
 
 
+def single_shingles(rows: DataFrame, keys: list[str], wanted: DataFrame) -> DataFrame:
+    """(keys, start, band, value) for each place in the column `shingles` of one in `wanted` (value); band is -1."""
+    sought = wanted.agg(F.collect_set("value").alias("sought"))
+    some = rows.crossJoin(F.broadcast(sought)).where(F.arrays_overlap("shingles", "sought"))
+    places = some.select(*keys, "sought", F.posexplode("shingles").alias("place", "value"))
+    return places.where(F.array_contains("sought", F.col("value"))).select(*keys, (F.col("place") + 1).alias("start"), F.lit(-1).alias("band"), "value")
+
+
 def find_licenses(docs: DataFrame, notices: DataFrame, containment: float = 0.9) -> DataFrame:
     """(doc_id, licenses, n_notices) for every row of `docs` (doc_id, text): the names, each once and sorted, of the
     `notices` (license, notice) in the text, and how many places hold one.
@@ -82,8 +97,10 @@ def find_licenses(docs: DataFrame, notices: DataFrame, containment: float = 0.9)
     keyed = once(words, ["doc_id", "text_key"], {"shingles": shingles_of(F.col("words"))})
     known = materialize(notices.select("license", words_of(F.col("notice")).alias("words")).select(
         "license", F.size("words").alias("length"), shingles_of(F.col("words")).alias("shingles")))
-    wanted = window_bands(known, ["license", "length", "shingles"]).select("license", "length", F.col("shingles").alias("notice"), "band", "value")
-    windows = window_bands(keyed, ["doc_id", "text_key"])
+    long = window_bands(known.where(F.col("length") >= LEAST_WORDS), ["license", "length", "shingles"]).drop("start")
+    short = known.where(F.col("length") < LEAST_WORDS).select("license", "length", "shingles", F.lit(-1).alias("band"), F.explode("shingles").alias("value"))
+    wanted = long.unionByName(short).withColumnRenamed("shingles", "notice")
+    windows = window_bands(keyed, ["doc_id", "text_key"]).unionByName(single_shingles(keyed, ["doc_id", "text_key"], short))
     found = windows.join(wanted.distinct(), ["band", "value"]).select("doc_id", "text_key", "start", "license", "length", "notice")
     by_row = materialize(found.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.collect_set(F.struct("start", "license", "length", "notice")).alias("found")))

@@ -3,14 +3,13 @@ amount distributions, source attribution and person linking."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions import attributes as A
 from ..functions.core import billing_period, blank_to_null, canonical_id
 from ..sources.tables import Tables
-from .leads import prepare_leads
 
 # (table, column, predicate of a bad row) checked by the null-key audit.
 def _null_key_rules(t: Tables):
@@ -95,32 +94,40 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_amount_quantiles_df(Tables(spark, data_dir))
 
 
-def lead_source(sender, channel, recycled, telco) -> F.Column:
-    """Marketing source of a lead by ordered rules over its forwarding attributes."""
+def lead_source(source: Column, utm_source: Column, utm_campaign: Column) -> Column:
+    """Marketing source of a web sign-up by ordered rules: the first that holds counts.  Directory links keep their own name.
+    Case and outer blanks don't matter."""
+    source, utm, campaign = (F.lower(F.trim(c)) for c in (source, utm_source, utm_campaign))
     return (
-        F.when(recycled, F.lit("Recycled"))
-        .when(sender == "cold_call", F.lit("ColdCall"))
-        .when(sender.isin(*rules.WEB_SENDERS) & channel.isNull(), F.concat(F.lit("Web_"), F.upper(F.substring(sender, -1, 1))))
-        .when(channel == "web_sms", F.lit("WebSMS"))
-        .when((sender == "sms") | (sender.isNull() & channel.isNull()) | (channel == "sms"),
-              F.concat(F.lit("SMS_"), F.coalesce(telco, F.lit("unknown"))))
+        F.when(source == "portal_a", F.lit("Portal A"))
+        .when(source == "portal_b", F.lit("Portal B"))
+        .when(utm.like("dir%"), utm)
+        .when(utm == "affiliate_one", F.lit("Affiliate One"))
+        .when(utm == "affiliate_two", F.lit("Affiliate Two"))
+        .when(utm.like("%social%") | utm.like("chatbot%"), F.lit("Social"))
+        .when(source == "android_app", F.lit("Android App"))
+        .when((campaign == "message_push") | utm.like("msg%"), F.lit("Messaging"))
+        .when(utm.like("search_ad%"), F.lit("Search Ads"))
+        .when(utm == "mailing", F.lit("Mailing"))
+        .when(utm.isin("native", "native.com"), F.lit("Native Ads"))
         .otherwise(F.lit("Others"))
     )
 
 
-def attribute_lead_source_df(leads: DataFrame, loan_disbursals: DataFrame) -> DataFrame:
-    """Each distinct disbursed loan with the marketing source of its lead ('Unattributed'
-    when the statement's id is unknown for the lender)."""
-    s = loan_disbursals.distinct().select("contract_no", "statement_month", canonical_id("lead_id").alias("_sid"))
-    l = prepare_leads(leads.filter(F.col("bank_code") == rules.PCT_LENDER), ["sender", "channel", "recycled"]).select(
-        "lead_id", lead_source(F.col("sender"), F.col("channel"), F.col("recycled"), F.col("telco_code")).alias("source")
-    )
-    j = s.join(l, s["_sid"] == l["lead_id"], "left")
-    return j.select("contract_no", "statement_month", "lead_id",
-                    F.coalesce("source", F.lit("Unattributed")).alias("lead_source"))
+def attribute_lead_source_df(leads: DataFrame, loan_disbursals: DataFrame, registrations: DataFrame, otps: DataFrame) -> DataFrame:
+    """Each distinct disbursed loan with the marketing source of its lead's latest registration: 'Others' where the lead has
+    none or no rule holds, 'Unattributed' when the statement's id is unknown for the lender."""
+    s = loan_disbursals.distinct().select("contract_no", "statement_month", "lead_id", canonical_id("lead_id").alias("_sid"))
+    l = leads.filter(F.col("bank_code") == rules.PCT_LENDER).select(F.col("lead_id").alias("_lead"))
+    latest = registrations.filter(F.col("lead_id").isNotNull()).groupBy(F.col("lead_id").alias("_signed")).agg(
+        F.max(F.struct("created_at", "registration_id", "otp_id", "source")).alias("_r"))
+    signed = latest.select("_signed", F.col("_r.otp_id").alias("otp_id"), F.col("_r.source").alias("source")).join(otps, "otp_id", "left")
+    j = s.join(l, F.col("_sid") == F.col("_lead"), "left").join(signed, F.col("_lead") == F.col("_signed"), "left")
+    known = F.when(F.col("_lead").isNotNull(), lead_source(F.col("source"), F.col("utm_source"), F.col("utm_campaign")))
+    return j.select("contract_no", "statement_month", "lead_id", F.coalesce(known, F.lit("Unattributed")).alias("lead_source"))
 
 
 def attribute_lead_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Marketing source of each disbursed percentage-lender loan from its lead's forwarding attributes."""
+    """Marketing source of each disbursed percentage-lender loan from its lead's web registration."""
     t = Tables(spark, data_dir)
-    return attribute_lead_source_df(t.leads, t.loan_disbursals)
+    return attribute_lead_source_df(t.leads, t.loan_disbursals, t.registrations, t.otps)

@@ -54,6 +54,8 @@ SCHEMAS: dict[str, str] = {
         "status STRING, signed_at TIMESTAMP, state_info STRING"
     ),
     "vendor_signatures": "phone_number STRING, last_time_signing TIMESTAMP, month DATE",
+    "registrations": "registration_id BIGINT, lead_id BIGINT, otp_id BIGINT, source STRING, created_at TIMESTAMP",
+    "otps": "otp_id BIGINT, utm_source STRING, utm_campaign STRING",
 }
 
 

@@ -20,9 +20,11 @@ from leadledger.sources.storage import work_dir
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in some language; those without a letter go.  A missing lang is filled with the predicted one."""
-    found = identify_language(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Documents with text in some language; those without a letter go.  A missing lang is filled with the predicted one,
+    and stays null where no document has a lang to learn from."""
+    found = identify_language(docs, learn_profiles(docs)).where(F.col("text").rlike(r"\p{L}"))
+    known = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", known)).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

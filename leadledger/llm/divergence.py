@@ -14,7 +14,6 @@ Null texts, languages and sources count as empty ones.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,14 +26,13 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import materialize, work_dir
 from .contamination import bitmap, marked
-from .text import pieces, utf8
+from .text import pieces, stretches, utf8
 
 #: A term is kept where that many documents of its language hold it; the report lists that many terms of each source.
 MIN_DOCS, TOP_TERMS = 30, 50
 #: Shares are whole billionths, of counts to which SMOOTHING is added for each kept term.
 SMOOTHING = 5
 PIECE_BYTES = 8 << 20
-STRETCH = re.compile(rb"(?s).{1,%d}+[^ \t-\r]*+" % PIECE_BYTES)
 
 #: Letters and non-ASCII bytes, with A-Z folded to a-z; a blank for all else.
 TERM_BYTES = np.full(256, 0x20, np.uint8)
@@ -42,15 +40,6 @@ TERM_BYTES[0x61:0x7B] = TERM_BYTES[0x41:0x5B] = np.arange(0x61, 0x7B)
 TERM_BYTES[0x80:] = np.arange(0x80, 0x100)
 
 
-def stretches(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts as they are, or a long one that stands alone in stretches that end at white space."""
-    if len(texts) > 1 or (pc.binary_length(texts[0]).as_py() or 0) <= PIECE_BYTES:
-        yield pc.fill_null(texts, "")
-    else:
-        for stretch in STRETCH.finditer(texts[0].as_buffer()):
-            yield pa.array([stretch.group()], pa.string())
-
-
 def count_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """The runs between white space of each text: (text, run, how often) for each pair, and the runs that the numbers stand for."""
     found = []

@@ -6,6 +6,7 @@ A-Z lower-cased.  Words never cross texts.  Null texts count as empty.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -55,6 +56,19 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, most: int = PIECE_BYT
             start = end
 
 
+#: Long texts are worked through in stretches of about this size.
+STRETCH_BYTES = 8 << 20
+
+
+def stretches(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts as they are, null as empty, or a long one that stands alone in stretches that end before white space."""
+    if len(texts) != 1 or (pc.binary_length(texts[0]).as_py() or 0) <= STRETCH_BYTES:
+        yield pc.fill_null(texts, "")
+    else:
+        for stretch in re.finditer(rb"(?s).{1,%d}+[^ \t-\r]*+" % STRETCH_BYTES, texts[0].as_buffer()):
+            yield pa.array([stretch.group()], pa.string())
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the bounds of each text in them."""
     texts = pc.fill_null(texts, "" if not pa.types.is_binary(texts.type) else b"")

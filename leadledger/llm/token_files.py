@@ -25,12 +25,16 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..sources.storage import work_dir
-from .tokens import encode_texts, read_tokenizer
+from .text import pieces, stretches
+from .tokens import read_tokenizer
 
 #: Ids in a block, the share of them that the packed width holds, and the ids after which a segment ends.
 BLOCK, COVERED, SEGMENT = 4096, 0.98, 1 << 18
+#: Text encoded at once, runs that a task remembers before it starts afresh, and what stands between runs encoded together.
+PIECE_BYTES, MOST_KNOWN, MARK = 4 << 20, 600_000, "\x01"
 #: Minimum, number of ids, number of exceptions, width in bits.
 HEAD = "<IHHB"
 SEGMENTS = "part int, before long, n_ids long, doc_ids array<long>, sizes array<long>, starts array<long>, data binary"
@@ -80,17 +84,65 @@ def unpack(starts: list[int], data: bytes, first: int = 0, end: int | None = Non
     return whole[first - skipped:None if end is None else end - skipped]
 
 
+class WordEncoder:
+    """Token ids of texts under a tokenizer that drops white space, so that each run between it is encoded alone and,
+    while it is remembered, once."""
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core a task
+        self.model = Tokenizer.from_str(tokenizer)
+        self.model.no_truncation()
+        self.model.no_padding()
+        self.places: dict[str, int] = {}
+        self.known = pa.array([], pa.list_(pa.uint32()))
+
+    def learn(self, runs: list[str]) -> None:
+        """Remember the ids of new runs.  Many are encoded as one text, with a mark between them."""
+        mark = self.model.encode(MARK, add_special_tokens=False).ids
+        alone = [run for run in runs if MARK in run or len(mark) != 1]
+        joined = [run for run in runs if MARK not in run] if len(mark) == 1 else []
+        texts = [f" {MARK} ".join([*joined[k:k + 20], ""]) for k in range(0, len(joined), 20)]
+        coded = [np.array(c.ids, np.uint32) for c in self.model.encode_batch_fast(texts + alone, add_special_tokens=False)]
+        lists = [pa.array([ids], pa.list_(pa.uint32())) for ids in coded[len(texts):]]
+        if texts:
+            ids = np.concatenate(coded[:len(texts)])
+            ends = np.flatnonzero(ids == mark[0])
+            offsets = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
+            lists.insert(0, pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.delete(ids, ends))))
+        self.places.update(zip(joined + alone, range(len(self.known), len(self.known) + len(runs))))
+        self.known = pa.concat_arrays([self.known, *lists])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each has."""
+        found = []
+        for part in stretches(texts):
+            split = pc.ascii_split_whitespace(part)
+            coded = pc.list_flatten(split).dictionary_encode()
+            runs = coded.dictionary.to_pylist()
+            if len(self.places) > MOST_KNOWN:
+                self.places, self.known = {}, self.known[:0]
+            self.learn([run for run in runs if run not in self.places])
+            places = np.fromiter(map(self.places.__getitem__, runs), np.int64, len(runs))
+            ids = self.known.take(pa.array(places[coded.indices.to_numpy()]))
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+            found.append((ids.flatten().to_numpy(), np.diff(ends[split.offsets.to_numpy() - split.offsets[0].as_py()])))
+        if len(found) == 1:
+            return found[0]
+        return np.concatenate([ids for ids, _ in found]), np.array([sum(n.sum() for _, n in found)])
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int | None = 1) -> None:
     """Write the token ids of every text of `docs` (doc_id, text) to the new folder `path`.
 
-    `tokenizer` is the text of a tokenizer file and `end_id` is put after each document.  Documents stand in
-    ascending order of doc_id, null first, and rows of equal ids by their text.  Null and empty texts have no ids of
-    their own; other columns are not written."""
+    `tokenizer` is the text of a tokenizer file that drops white space and `end_id` is put after each document.
+    Documents stand in ascending order of doc_id, null first, and rows of equal ids by their text.  Null and empty texts
+    have no ids of their own; other columns are not written."""
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     after = np.array([] if end_id is None else [end_id], np.uint32)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
+        part, before, encoder = TaskContext.get().partitionId(), 0, None
         doc_ids, sizes, held = [], [], []
 
         def segment() -> pa.RecordBatch:
@@ -106,14 +158,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int |
         kinds = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()),
                            *((name, pa.list_(pa.int64())) for name in ("doc_ids", "sizes", "starts")), ("data", pa.binary())])
         n_held = 0
-        for batch in batches:
-            lists = batch.column("ids")
-            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-            flat = lists.flatten().to_numpy().astype(np.uint32)
-            for k, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-                held += [flat[ends[k]:ends[k + 1]], after]
+        for batch in pieces(batches, "text", PIECE_BYTES):
+            encoder = encoder or WordEncoder(shared.value)
+            ids, counts = encoder.encode(batch.column("text"))
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), np.split(ids, np.cumsum(counts)[:-1])):
+                held += [own, after]
                 doc_ids.append(doc_id)
-                sizes.append(int(ends[k + 1] - ends[k]) + len(after))
+                sizes.append(len(own) + len(after))
                 n_held += sizes[-1]
                 if n_held >= SEGMENT:
                     yield segment()
@@ -121,7 +172,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int |
         if doc_ids:
             yield segment()
 
-    encode_texts(ordered, tokenizer, keep=["doc_id"]).mapInArrow(segments, SEGMENTS).write.parquet(f"{path}/segments")
+    ordered.mapInArrow(segments, SEGMENTS).write.parquet(f"{path}/segments")
     spark = docs.sparkSession
     sizes = spark.read.parquet(f"{path}/segments").groupBy("part").agg(F.sum("n_ids").alias("n")).orderBy("part").collect()
     firsts = np.cumsum([0, *(row.n for row in sizes)]).tolist()  # a number for each part that was written

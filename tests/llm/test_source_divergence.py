@@ -6,16 +6,16 @@ import re
 
 import pytest
 
-from leadledger.llm import divergence
+from leadledger.llm import divergence, text
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def expected(rows, min_docs, top):
     docs, n, groups = collections.Counter(), collections.Counter(), set()
-    for lang, source, text in ((a or "", b or "", c or "") for a, b, c in rows):
+    for lang, source, said in ((a or "", b or "", c or "") for a, b, c in rows):
         groups.add((lang, source))
-        found = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text.translate(FOLD))
+        found = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", said.translate(FOLD))
         docs.update((lang, t) for t in set(found))
         n.update((lang, source, t) for t in found)
     result = set()
@@ -36,7 +36,7 @@ def expected(rows, min_docs, top):
 @pytest.mark.parametrize("min_docs, top", [(1, 50), (4, 3), (7, 50), (1000, 50)])
 def test_matches_loops_over_every_term(spark, monkeypatch, min_docs, top):
     monkeypatch.setattr(divergence, "PIECE_BYTES", 300)  # so that several pieces and cut texts arise
-    monkeypatch.setattr(divergence, "STRETCH", re.compile(rb"(?s).{1,300}+[^ \t-\r]*+"))
+    monkeypatch.setattr(text, "STRETCH_BYTES", 300)
     rng = random.Random(3)
     words = ["tea", "Tea", "tea,", "TEA-tea", "Été", "été!", "日本", "x1y2", "42", "&&&", "o'clock", "river", "stone", "a b", "🙂", "\x7f"]
     rows = [(rng.choice(["en", "fr", None]), rng.choice(["a", "b", "c", "", None]),

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from leadledger.llm import token_files
+from leadledger.llm import text, token_files
 from leadledger.llm.tokens import read_tokenizer
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -37,15 +37,18 @@ def test_a_stretch_across_blocks():
 
 def test_files_hold_every_document_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "SEGMENT", 50)
-    texts = {5: None, -3: "", 9: "It's 3 CATS　and <|endoftext|> dogs!", 2: "Été \t 日本\n" * 40, 11: " \n ", 4: "x" * 3000,
+    monkeypatch.setattr(token_files, "PIECE_BYTES", 500)
+    monkeypatch.setattr(token_files, "MOST_KNOWN", 20)
+    monkeypatch.setattr(text, "STRETCH_BYTES", 400)
+    texts = {5: None, -3: "", 9: "It's 3 CATS　and <|endoftext|> dogs!", 2: "Été \t 日本\n" * 40, 11: " \n ", 3: "\x01 a\x01 \x01\x01", 4: "x" * 3000,
              **{k: f"plain text number {k}" for k in range(100, 160)}}
     rows = [(t, k, "other") for k, t in texts.items()] + [("first", 9, None), ("no id", None, None)]  # a repeated and a null id
     docs = spark.createDataFrame(rows, "text string, doc_id long, ids string").repartition(5)
     token_files.write_token_files(docs, read_tokenizer(VOCABULARY), str(tmp_path / "files"))
 
     model, start, expected = Tokenizer.from_file(VOCABULARY), 0, []
-    for text, key, _ in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0] or "")):
-        ids = model.encode(text or "", add_special_tokens=False).ids + [1]
+    for said, key, _ in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0] or "")):
+        ids = model.encode(said or "", add_special_tokens=False).ids + [1]
         expected.append((key, start, ids))
         start += len(ids)
     found = token_files.read_token_files(spark, str(tmp_path / "files")).collect()

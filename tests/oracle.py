@@ -13,6 +13,7 @@ import duckdb
 TABLES = (
     "leads", "loan_disbursals", "lead_feedback", "disbursal_statement", "product_statement",
     "applications", "cards", "offers", "gateway_requests", "pushes", "esignatures", "vendor_signatures",
+    "registrations", "otps",
 )
 
 

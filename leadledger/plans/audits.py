@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions import attributes as A
-from ..functions.core import billing_period, blank_to_null, canonical_id
+from ..functions.core import MONEY, billing_period, blank_to_null, canonical_id, money, utc_month
 from ..sources.tables import Tables
 
 # (table, column, predicate of a bad row) checked by the null-key audit.
@@ -114,20 +114,51 @@ def lead_source(source: Column, utm_source: Column, utm_campaign: Column) -> Col
     )
 
 
-def attribute_lead_source_df(leads: DataFrame, loan_disbursals: DataFrame, registrations: DataFrame, otps: DataFrame) -> DataFrame:
-    """Each distinct disbursed loan with the marketing source of its lead's latest registration: 'Others' where the lead has
-    none or no rule holds, 'Unattributed' when the statement's id is unknown for the lender."""
-    s = loan_disbursals.distinct().select("contract_no", "statement_month", "lead_id", canonical_id("lead_id").alias("_sid"))
+def registered_sources(registrations: DataFrame, otps: DataFrame) -> DataFrame:
+    """Every registration with the marketing source that its own fields and its own one-time-password record give."""
+    sources = registrations.join(otps, "otp_id", "left").withColumn(
+        "lead_source", lead_source(F.col("source"), F.col("utm_source"), F.col("utm_campaign")))
+    return sources.select("registration_id", "lead_id", "created_at", "lead_source")
+
+
+def attributed_loans(leads: DataFrame, loan_disbursals: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each distinct disbursed loan with the latest registration of its lead, whose source it takes; null without one."""
+    s = loan_disbursals.distinct().withColumn("_sid", canonical_id("lead_id"))
     l = leads.filter(F.col("bank_code") == rules.PCT_LENDER).select(F.col("lead_id").alias("_lead"))
-    latest = registrations.filter(F.col("lead_id").isNotNull()).groupBy(F.col("lead_id").alias("_signed")).agg(
-        F.max(F.struct("created_at", "registration_id", "otp_id", "source")).alias("_r"))
-    signed = latest.select("_signed", F.col("_r.otp_id").alias("otp_id"), F.col("_r.source").alias("source")).join(otps, "otp_id", "left")
-    j = s.join(l, F.col("_sid") == F.col("_lead"), "left").join(signed, F.col("_lead") == F.col("_signed"), "left")
-    known = F.when(F.col("_lead").isNotNull(), lead_source(F.col("source"), F.col("utm_source"), F.col("utm_campaign")))
-    return j.select("contract_no", "statement_month", "lead_id", F.coalesce(known, F.lit("Unattributed")).alias("lead_source"))
+    latest = sources.filter(F.col("lead_id").isNotNull()).groupBy(F.col("lead_id").alias("_lead")).agg(
+        F.max(F.struct("created_at", "registration_id", "lead_source")).alias("_r"))
+    known = l.join(latest, "_lead").select("_lead", "_r.registration_id", "_r.lead_source")
+    return s.join(known, F.col("_sid") == F.col("_lead"), "left").drop("_sid", "_lead")
+
+
+def attribute_lead_source_df(leads: DataFrame, loan_disbursals: DataFrame, registrations: DataFrame, otps: DataFrame) -> DataFrame:
+    """Each distinct disbursed loan with the marketing source of its lead's latest registration: 'Others' where no rule
+    holds, null where the lead never registered or is unknown for the lender."""
+    loans = attributed_loans(leads, loan_disbursals, registered_sources(registrations, otps))
+    return loans.select("contract_no", "statement_month", "lead_id", "lead_source")
 
 
 def attribute_lead_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketing source of each disbursed percentage-lender loan from its lead's web registration."""
     t = Tables(spark, data_dir)
     return attribute_lead_source_df(t.leads, t.loan_disbursals, t.registrations, t.otps)
+
+
+def marketing_source_funnel_df(leads: DataFrame, loan_disbursals: DataFrame, registrations: DataFrame, otps: DataFrame) -> DataFrame:
+    """Registrations, sent leads, loans and commission per registration month and source.  A loan counts once, at the
+    registration it takes its source from, however late it was disbursed."""
+    sources = registered_sources(registrations, otps)
+    loans = attributed_loans(leads, loan_disbursals, sources).filter(F.col("registration_id").isNotNull())
+    earned = loans.groupBy("registration_id").agg(F.count("*").alias("loans"), F.sum(money("commission")).alias("commission"))
+    sent = leads.filter(F.col("sent_at").isNotNull()).select("lead_id", F.col("lead_id").alias("sent_lead"))
+    return sources.join(earned, "registration_id", "left").join(sent, "lead_id", "left").groupBy(
+        utc_month("created_at").alias("month"), "lead_source",
+    ).agg(
+        F.count("*").alias("registrations"), F.count_distinct("sent_lead").alias("sent_leads"),
+        F.coalesce(F.sum("loans"), F.lit(0)).alias("loans"), F.coalesce(F.sum("commission"), F.lit(0)).cast(MONEY).alias("commission"))
+
+
+def marketing_source_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each marketing source brings: registrations, sent leads, disbursed loans and commission, by month."""
+    t = Tables(spark, data_dir)
+    return marketing_source_funnel_df(t.leads, t.loan_disbursals, t.registrations, t.otps)

@@ -88,6 +88,26 @@ def append_billed_history(spark: SparkSession, data_dir: str, periods: list | No
     return spark.read.parquet(out).select("card_no", "period", "fee")
 
 
+def first_billings(t: Tables) -> DataFrame:
+    """(card_no, period, fee) of every card ever billed for drop-off recovery, under the month that bills it first: what
+    billing month after month would leave in the history, found in one aggregate."""
+    billed = cards.recon_dropoff_df(t.applications, t.cards, t.pushes, None)
+    return billed.groupBy("card_no").agg(F.min("period").alias("period"), F.max("fee").alias("fee"))
+
+
+def dropoff_history_by_month(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Cards billed for drop-off recovery per billing month, how many of them were activated, and the fee.
+
+    The billed history is kept as a table at `path`: cards that it lacks are added, and those it holds keep their
+    month, so running it again changes nothing."""
+    t = Tables(spark, data_dir)
+    out = path or work_dir(spark, "dropoff_history")
+    append_new_keys(first_billings(t), out, ["card_no"])
+    active = t.cards.filter(F.col("active_at").isNotNull()).select("card_no", F.lit(1).alias("active")).distinct()
+    return spark.read.parquet(out).join(active, "card_no", "left").groupBy("period").agg(
+        F.count("*").alias("cards"), F.count("active").alias("active_cards"), F.sum("fee").cast(MONEY).alias("fee"))
+
+
 # ---------------------------------------------------------------- common ledger
 
 def common_loan_ledger_df(t: Tables, period: _dt.date | None) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions import attributes as A
-from ..functions.core import MONEY, canonical_id, money, upper_trim, utc_day, with_vat
+from ..functions.core import MONEY, add_months, canonical_id, money, upper_trim, utc_day, with_vat
 from ..functions.words import format_money
 from ..operators.sequence import number_rows
 from ..operators.shaping import with_total
+from ..sources.landed import read_landed
 from ..sources.tables import Tables
 from .leads import prepare_leads
 from .periods import resolve
@@ -40,6 +41,18 @@ def multi_leads(leads: DataFrame) -> DataFrame:
                     "nid", "sent_day", "channel_v2")
 
 
+# ---------------------------------------------------------------- landed files
+
+FEEDBACK_FILE = "lead_id STRING, telco STRING, submit_data STRING, duplicate_data STRING, qualify STRING, reason STRING"
+
+
+def landed_feedback(spark: SparkSession, path: str, period: _dt.date) -> DataFrame:
+    """The verdict files of `period` and the two months before it as one table: late verdicts restate earlier ones, so
+    each close reads three months.  Every line is kept letter for letter; is_newest tells the period's own file apart."""
+    months = [add_months(period, -back) for back in range(3)]
+    return read_landed(spark, path, FEEDBACK_FILE, months).withColumn("is_newest", F.col("month") == F.lit(period))
+
+
 # ---------------------------------------------------------------- feedback audits
 
 def duplicate_statement_rows_df(lead_feedback: DataFrame, period: _dt.date) -> DataFrame:
@@ -346,6 +359,31 @@ def carrier_feedback_report(spark: SparkSession, data_dir: str, period=None) ->
     return carrier_feedback_report_df(t.leads, t.lead_feedback, t.disbursal_statement, _period(t, period))
 
 
+def restated_verdict_corrections_df(leads: DataFrame, lead_feedback: DataFrame, disbursal_statement: DataFrame) -> DataFrame:
+    """What was billed for each lead over all months against what it owes by its newest verdict.
+
+    Billed rows and the months that name the lead are stacked and reduced to a row per lead and month, then to one per
+    lead; both steps combine before the shuffle and neither depends on the order of files."""
+    ledger = recon_multichannel_df(leads, lead_feedback, disbursal_statement.limit(0), None)
+    billed = ledger.select("lead_key", F.col("period").alias("month"), "fee")
+    named = feedback_rows(lead_feedback).select("lead_key", "month", F.lit(None).cast(MONEY).alias("fee"))
+    by_month = billed.unionByName(named).filter(F.col("lead_key").isNotNull()).groupBy("lead_key", "month").agg(
+        F.sum("fee").alias("billed"), F.max("fee").alias("once"))
+    by_lead = by_month.groupBy(F.col("lead_key").alias("lead_id")).agg(
+        F.max(F.struct("month", "once")).alias("_newest"), F.count("billed").alias("months_billed"),
+        F.coalesce(F.sum("billed"), F.lit(0)).cast(MONEY).alias("billed_fee"))
+    due = F.coalesce("_newest.once", F.lit(0)).cast(MONEY)
+    return by_lead.select(
+        "lead_id", F.col("_newest.month").alias("latest_month"), "months_billed", "billed_fee", due.alias("due_fee"),
+        (due - F.col("billed_fee")).cast(MONEY).alias("correction")).filter(F.col("correction") != 0)
+
+
+def restated_verdict_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fee to credit back for leads that were billed more than once or whose verdict was withdrawn later."""
+    t = Tables(spark, data_dir)
+    return restated_verdict_corrections_df(t.leads, t.lead_feedback, t.disbursal_statement)
+
+
 # ---------------------------------------------------------------- unknown ids
 
 def unknown_statement_leads_df(leads: DataFrame, loan_disbursals: DataFrame, lead_feedback: DataFrame,

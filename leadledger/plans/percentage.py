@@ -18,11 +18,25 @@ from ..functions import attributes as A
 from ..functions.core import MONEY, canonical_id, money, round_money, with_vat
 from ..operators.matching import latest_per_key
 from ..operators.shaping import with_total
+from ..sources.landed import read_by_heading
 from ..sources.tables import Tables
 from .leads import prepare_leads
 from .periods import resolve
 
 
+STATEMENT_FILE = ("lead_id STRING, sent_date STRING, address STRING, loan_amount DOUBLE, commission DOUBLE, product_name STRING, "
+                  "disbursed_date STRING, contract_no STRING")
+
+
+def statement_files(spark: SparkSession, path: str, report_path: str | None = None) -> DataFrame:
+    """The landed statement files of all months as one table, whatever form and order their headings have.  Months that
+    lack a heading are left out; with `report_path`, they are listed there with what they lack."""
+    rows, aside = read_by_heading(spark, path, rules.STATEMENT_HEADINGS, STATEMENT_FILE, "statement_month")
+    if report_path is not None:
+        aside.write.mode("overwrite").parquet(report_path)
+    return rows
+
+
 def conform_loan_statement_df(raw: DataFrame) -> DataFrame:
     """Typed statement rows: canonical ids, parsed days, decimal money and a validity flag.
     Every raw row is kept; `is_valid` marks rows usable for matching."""

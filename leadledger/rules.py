@@ -34,6 +34,11 @@ PERCENTAGE_BANDS = (
 )
 # Statement product name -> band it bills; anything else bills NO-SCORE.
 PRODUCT_BANDS = {"PL LG TS 37": "VT37", "PL LG TS 47": "VT47", "PL LG TS 60": "VT60"}
+# Headings of the lender's statement files, without accents, and the columns they fill.
+STATEMENT_HEADINGS = {
+    "lead_id": "lead_id", "ngay_gui_data": "sent_date", "dia_chi": "address", "doanhso": "loan_amount",
+    "hoahong": "commission", "ma_san_pham": "product_name", "ngay_gn": "disbursed_date", "so_hop_dong": "contract_no",
+}
 PERCENTAGE_RATE = Decimal("0.05")
 PERCENTAGE_RATE_NO_SCORE = Decimal("0.012")
 

@@ -15,5 +15,4 @@ def test_source_comes_from_the_latest_registration(spark):
                                   (4, "search_ad_loan", "message_push_2")], "otp_id long, utm_source string, utm_campaign string")
     found = attribute_lead_source_df(leads, loans, registrations, otps).collect()
     assert {row.contract_no: row.lead_source for row in found} == {
-        "C1": "Portal A", "C2": "dir_social", "C3": "Social", "C4": "Android App", "C5": "Search Ads", "C6": "Others", "C7": "Others",
-        "C8": "Unattributed"}
+        "C1": "Portal A", "C2": "dir_social", "C3": "Social", "C4": "Android App", "C5": "Search Ads", "C6": "Others", "C7": None, "C8": None}

@@ -13,6 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Tasks over which the rows of one key are dealt.
+SALTS = 16
+
+
+def rows_with_keys(df: DataFrame, keys: DataFrame, key: str, spread: str) -> DataFrame:
+    """The rows of `df` whose `key` occurs in `keys`.  Where the keys are too many to be sent to every task, rows meet them
+    in one of `SALTS` tasks by their `spread` column, so no task reads all rows of a key that a third of them carry."""
+    wanted = keys.select(key).distinct().withColumn("_salt", F.explode(F.array(*[F.lit(k) for k in range(SALTS)])))
+    salted = df.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
+    return salted.join(wanted, [key, "_salt"], "left_semi").drop("_salt")
+
+
 def latest_per_key(df: DataFrame, key: str, order: list[str], payload: list[str], prefix: str = "") -> DataFrame:
     """One row per non-null key: the row with the greatest `order` tuple, with its payload.
     Aggregates partially before the shuffle, so a hot key costs one row per task."""
@@ -55,6 +67,10 @@ def waterfall(left: DataFrame, right: DataFrame, tiers: list[tuple[str, str, str
     lk = _tier_keys(left.select(key, *[t[1] for t in tiers]).dropDuplicates([key]), [(n, t[1]) for n, t in zip(names, tiers)])
     rk = _tier_keys(right.select(*right_cols, *[t[2] for t in tiers if t[2] not in right_cols]),
                     [(n, t[2]) for n, t in zip(names, tiers)])
+    if best_by is not None:
+        # Only one candidate per key can win, so a key with many costs the join a single row.
+        best = F.max(F.struct(best_by, *[c for c in right_cols if c != best_by])).alias("_best")
+        rk = rk.groupBy("_wf_rank", "_wf_key").agg(best).select("_wf_rank", "_wf_key", "_best.*")
     cand = lk.select(key, "_wf_rank", "_wf_key").join(
         rk.select("_wf_rank", "_wf_key", *right_cols), ["_wf_rank", "_wf_key"]
     )

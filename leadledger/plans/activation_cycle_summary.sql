@@ -17,7 +17,7 @@ j AS (
 ),
 byid AS (
   SELECT telco_lead_id, phone_number, max(lead_id) AS lead_id FROM leads
-  WHERE telco_lead_id IS NOT NULL AND phone_number IS NOT NULL GROUP BY telco_lead_id, phone_number
+  WHERE bank_code = 'card_bank' AND telco_lead_id IS NOT NULL AND phone_number IS NOT NULL GROUP BY telco_lead_id, phone_number
 ),
 byph AS (SELECT phone_number, max(lead_id) AS lead_id FROM leads WHERE bank_code = 'card_bank' AND phone_number IS NOT NULL GROUP BY phone_number),
 r AS (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import rules
 from ..functions import attributes as A
 from ..functions.core import MONEY, add_months, in_month, upper_trim, utc_day, utc_instant, utc_month
+from ..operators.matching import rows_with_keys
 from ..operators.shaping import write_routes
 from ..sources.tables import Tables
 from .periods import resolve
@@ -84,10 +85,10 @@ def first_application_per_token(applications: DataFrame) -> DataFrame:
     )
 
 
-def resolve_leads_best(apps: DataFrame, leads: DataFrame, card_bank_only_for_id: bool) -> DataFrame:
+def resolve_leads_best(apps: DataFrame, leads: DataFrame) -> DataFrame:
     """For applications carrying (telco_lead_id, lead_phone_number): the largest matching
-    lead id and its carrier.  With a carrier id only (id, phone) matches count; without
-    one, card-partner leads on the phone.  Candidates are reduced to one row per join
+    card-partner lead id and its carrier.  With a carrier id only (id, phone) matches count;
+    without one, leads on the phone.  Candidates are reduced to one row per join
     key before joining."""
     # The lead log is cut to the applications' keys (a set the size of the month's
     # applications) before it is aggregated.
@@ -97,16 +98,13 @@ def resolve_leads_best(apps: DataFrame, leads: DataFrame, card_bank_only_for_id:
     phone_keys = apps.filter(F.col("telco_lead_id").isNull() & F.col("lead_phone_number").isNotNull()).select(
         F.col("lead_phone_number").alias("phone_number")
     ).distinct()
-    by_id_src = leads.filter(F.col("telco_lead_id").isNotNull() & F.col("phone_number").isNotNull())
-    if card_bank_only_for_id:
-        by_id_src = by_id_src.filter(F.col("bank_code") == rules.CARD_BANK)
-    by_id = by_id_src.join(id_keys, ["telco_lead_id", "phone_number"], "left_semi").groupBy(
+    own = leads.filter(F.col("bank_code") == rules.CARD_BANK)
+    by_id = own.filter(F.col("telco_lead_id").isNotNull() & F.col("phone_number").isNotNull()).join(id_keys, ["telco_lead_id", "phone_number"], "left_semi").groupBy(
         "telco_lead_id", "phone_number"
     ).agg(F.max(F.struct("lead_id", "telco_code")).alias("_id_best")).withColumnRenamed(
         "telco_lead_id", "_k_tlid").withColumnRenamed("phone_number", "_k_phone1")
     by_phone = (
-        leads.filter((F.col("bank_code") == rules.CARD_BANK) & F.col("phone_number").isNotNull())
-        .join(phone_keys, "phone_number", "left_semi")
+        rows_with_keys(own.filter(F.col("phone_number").isNotNull()), phone_keys, "phone_number", "lead_id")
         .groupBy("phone_number").agg(F.max(F.struct("lead_id", "telco_code")).alias("_ph_best"))
         .withColumnRenamed("phone_number", "_k_phone2")
     )
@@ -155,7 +153,7 @@ def recon_card_activation_df(applications: DataFrame, cards: DataFrame, offers:
     c = cards.filter(_in_period("active_at", period)).distinct()
     apps = first_application_per_token(applications).join(smallest_telco_lead_id(offers), "application_id", "left")
     j = c.join(apps, "lead_unique_token", "left")
-    j = resolve_leads_best(j, leads, card_bank_only_for_id=False)
+    j = resolve_leads_best(j, leads)
     has_lead = F.col("_best.lead_id").isNotNull()
     return j.select(
         "card_no", "application_id", "telco_lead_id",

@@ -122,7 +122,7 @@ j AS (
 ),
 byid AS (
   SELECT telco_lead_id, phone_number, max(lead_id) AS lead_id FROM leads
-  WHERE telco_lead_id IS NOT NULL AND phone_number IS NOT NULL GROUP BY telco_lead_id, phone_number
+  WHERE bank_code = 'card_bank' AND telco_lead_id IS NOT NULL AND phone_number IS NOT NULL GROUP BY telco_lead_id, phone_number
 ),
 byph AS (SELECT phone_number, max(lead_id) AS lead_id FROM leads WHERE bank_code = 'card_bank' AND phone_number IS NOT NULL GROUP BY phone_number),
 r AS (
@@ -139,21 +139,66 @@ act AS (
 )
 SELECT card_no, application_id, telco_lead_id, lead_id, telco_code, activated_date, fee FROM act
 ),
+mc AS (
+WITH period AS (SELECT CAST(date_trunc('month', max(timezone('UTC', created_at))) AS DATE) AS p FROM leads),
+fb AS (
+  SELECT 'lead' AS source, CASE WHEN regexp_full_match(regexp_replace(trim(lead_id), '\.0$', ''), '[0-9]+') THEN TRY_CAST(regexp_replace(trim(lead_id), '\.0$', '') AS BIGINT) END AS lid, CAST(NULL AS DECIMAL(20,2)) AS loan_amount,
+    CAST(NULL AS DECIMAL(20,2)) AS sfee, CAST(NULL AS TIMESTAMPTZ) AS disbursed_at
+  FROM (SELECT DISTINCT f.* FROM lead_feedback f, period WHERE f.month = period.p) x
+  WHERE telco = 'telco_a' AND upper(trim("qualify")) = 'Y'
+),
+ds AS (
+  SELECT 'disbursal' AS source, CASE WHEN regexp_full_match(regexp_replace(trim(lead_id), '\.0$', ''), '[0-9]+') THEN TRY_CAST(regexp_replace(trim(lead_id), '\.0$', '') AS BIGINT) END AS lid, TRY_CAST(loan_amount AS DECIMAL(20,2)) AS loan_amount,
+    TRY_CAST(fee_non_vat AS DECIMAL(20,2)) AS sfee, disbursed_date AS disbursed_at
+  FROM (SELECT DISTINCT d.*, CASE WHEN sheet = 'sms' THEN CAST(round_even(no_of_days, 0) AS INT) WHEN sheet = 'noscore' THEN CAST(trunc(no_of_days) AS INT) END AS days FROM disbursal_statement d, period WHERE d.statement_month = period.p) x
+  WHERE ((sheet = 'sms' AND days <= 90) OR (sheet = 'noscore' AND days <= 60))
+),
+r AS (SELECT * FROM fb UNION ALL SELECT * FROM ds),
+l AS (SELECT lead_id, telco_code, CASE WHEN json_valid(other) THEN json_extract_string(other, '$.sender') END AS sender, score, bound_code FROM leads WHERE bank_code = 'multi_lender'),
+j AS (
+  SELECT r.source, l.lead_id, l.telco_code, l.sender, r.loan_amount, r.sfee, r.disbursed_at,
+    CASE WHEN l.sender IN ('web_a', 'web_b') THEN
+           CASE WHEN l.score BETWEEN 581 AND 599 THEN '[581-600]' WHEN l.score BETWEEN 600 AND 629 THEN '[600-629]'
+                WHEN l.score >= 630 THEN '[630+]' ELSE 'no_score' END
+         ELSE CASE l.bound_code WHEN 'MULTI01' THEN '[600-629]' WHEN 'MULTI02' THEN '[630+]' ELSE 'other' END
+    END AS score_range
+  FROM r LEFT JOIN l ON r.lid = l.lead_id
+),
+k AS (
+  SELECT *, CAST(CASE WHEN source = 'disbursal' THEN sfee
+      WHEN sender IN ('web_a', 'web_b') THEN CASE score_range WHEN '[581-600]' THEN 140000 WHEN '[600-629]' THEN 168000
+                                                              WHEN '[630+]' THEN 168000 ELSE 0 END
+      ELSE CASE score_range WHEN '[600-629]' THEN 184000 WHEN '[630+]' THEN 280000 ELSE 0 END END AS DECIMAL(20,2)) AS fee
+  FROM j
+),
+ledger AS (
+  SELECT source, lead_id, telco_code, sender, score_range, loan_amount, fee,
+    CAST(round_even(fee * 1.1, 0) AS DECIMAL(20,2)) AS fee_with_vat, disbursed_at
+  FROM k
+)
+SELECT source, lead_id, telco_code, sender, score_range, loan_amount, fee, fee_with_vat FROM ledger
+),
 lines AS (
-  SELECT 'pct_lender' AS partner, 'rate ' || CAST(fee_rate AS VARCHAR) AS line, CAST(NULL AS DECIMAL(20,2)) AS unit_price,
+  SELECT 'pct_lender' AS partner, 'LOANS' AS line, CAST(NULL AS DECIMAL(20,2)) AS unit_price, fee_rate AS rate, CAST(sum(loan_amount) AS DECIMAL(20,2)) AS base,
     count(*) AS quantity, CAST(sum(recomputed_fee) AS DECIMAL(20,2)) AS amount
   FROM pct GROUP BY fee_rate
   UNION ALL
-  SELECT 'tier_bank', product_type, gross_fee, count(*), CAST(round_even(count(*) * gross_fee / 1.1, 2) AS DECIMAL(20,2))
+  SELECT 'multi_lender', 'DISBURSALS', NULL, CAST(CASE telco_code WHEN 'telco_b' THEN 0.055 WHEN 'telco_c' THEN 0.035 END AS DECIMAL(9,6)) AS r,
+    sum(loan_amount), count(*), sum(fee)
+  FROM mc WHERE source = 'disbursal' GROUP BY r
+  UNION ALL
+  SELECT 'multi_lender', score_range, fee, NULL, NULL, count(*), count(*) * fee FROM mc WHERE source = 'lead' AND fee > 0 GROUP BY score_range, fee
+  UNION ALL
+  SELECT 'tier_bank', product_type, gross_fee, NULL, NULL, count(*), CAST(round_even(count(*) * gross_fee / 1.1, 2) AS DECIMAL(20,2))
   FROM tr GROUP BY product_type, gross_fee
   UNION ALL
-  SELECT 'card_bank', 'activation', fee, count(*), CAST(count(*) * fee AS DECIMAL(20,2)) FROM act GROUP BY fee
+  SELECT 'card_bank', 'ACTIVATIONS', fee, NULL, NULL, count(*), CAST(count(*) * fee AS DECIMAL(20,2)) FROM act GROUP BY fee
 ),
 sub AS (SELECT partner, CAST(sum(amount) AS DECIMAL(20,2)) AS subtotal FROM lines GROUP BY partner),
 foot AS (
   SELECT partner, subtotal, CAST(round_even(subtotal * 0.1, 0) AS DECIMAL(20,2)) AS vat FROM sub
 ),
-tot AS (SELECT partner AS period, CAST(subtotal + vat AS DECIMAL(20,0)) AS total FROM foot),
+tot AS (SELECT partner AS period, CAST(round_even(subtotal + vat, 0) AS DECIMAL(20,0)) AS total FROM foot),
 scales(k, scale, word) AS (
   VALUES (0, CAST(1 AS HUGEINT), ''), (1, CAST(1000 AS HUGEINT), ' nghìn'), (2, CAST(1000000 AS HUGEINT), ' triệu'),
     (3, CAST(1000000000 AS HUGEINT), ' tỷ'), (4, CAST(1000000000000 AS HUGEINT), ' nghìn tỷ'),
@@ -183,8 +228,8 @@ spelled AS (
 FROM tot LEFT JOIN w ON tot.period = w.period
 GROUP BY tot.period, tot.total
 )
-SELECT partner, line, unit_price, quantity, amount, CAST(NULL AS VARCHAR) AS words FROM lines
-UNION ALL SELECT partner, 'SUBTOTAL', NULL, NULL, subtotal, NULL FROM foot
-UNION ALL SELECT partner, 'VAT', NULL, NULL, vat, NULL FROM foot
-UNION ALL SELECT foot.partner, 'TOTAL', NULL, NULL, CAST(subtotal + vat AS DECIMAL(20,2)), spelled.words
+SELECT partner, line, unit_price, rate, base, quantity, amount, CAST(NULL AS VARCHAR) AS words FROM lines
+UNION ALL SELECT partner, 'SUBTOTAL', NULL, NULL, NULL, NULL, subtotal, NULL FROM foot
+UNION ALL SELECT partner, 'VAT', NULL, NULL, NULL, NULL, vat, NULL FROM foot
+UNION ALL SELECT foot.partner, 'TOTAL', NULL, NULL, NULL, NULL, CAST(subtotal + vat AS DECIMAL(20,2)), spelled.words
   FROM foot JOIN spelled ON foot.partner = spelled.period

@@ -19,7 +19,7 @@ from ..operators.sequence import number_rows
 from ..operators.shaping import with_total
 from ..sources.landed import read_landed
 from ..sources.tables import Tables
-from .leads import prepare_leads
+from .leads import prepare_leads, sender_score_range_df
 from .periods import resolve
 
 
@@ -319,11 +319,15 @@ def statement_detail_with_footer(spark: SparkSession, data_dir: str, period=None
 
 def carrier_feedback_report_df(leads: DataFrame, lead_feedback: DataFrame, disbursal_statement: DataFrame,
                                period: _dt.date) -> DataFrame:
-    """Carrier B's monthly report: verdict, previous verdict, disbursal override, no personal data."""
+    """Carrier B's monthly report: verdict, previous verdict, disbursal override, no personal data.  Rows whose lead is
+    not in the log are reported too, without the day received and the score range."""
     f = feedback_rows(lead_feedback.filter((F.col("month") == F.lit(period)) & (F.col("telco") == rules.TELCO_B))
                       .distinct())
-    l = prepare_leads(leads, ["sent_day"]).select("lead_id", "sent_day", "score_range")
-    j = f.join(l, f["lead_key"] == l["lead_id"])
+    ids = f.select(F.col("lead_key").alias("lead_id")).dropna().distinct()
+    known = leads.join(ids, "lead_id", "left_semi")
+    l = known.select(F.col("lead_id").alias("_lk"), utc_day("sent_at").alias("sent_day"))
+    ranges = sender_score_range_df(known).select(F.col("lead_id").alias("_rk"), "score_range")
+    j = f.join(l, f["lead_key"] == l["_lk"], "left").join(ranges, f["lead_key"] == ranges["_rk"], "left")
     prev_rows = feedback_rows(lead_feedback.filter(F.col("month") < F.lit(period))).filter(F.col("lead_key").isNotNull())
     prev = (
         prev_rows.groupBy("lead_key", "month").agg(F.max("verdict").alias("v"))
@@ -332,24 +336,23 @@ def carrier_feedback_report_df(leads: DataFrame, lead_feedback: DataFrame, disbu
     )
     disb = (
         disbursal_statement.filter(F.col("statement_month") == F.lit(period))
-        .select(canonical_id("lead_id").alias("_dk"), money("loan_amount").alias("loan_amount"),
-                utc_day("disbursed_date").alias("disbursed_date"))
+        .select(canonical_id("lead_id").alias("_dk"), money("loan_amount").alias("loan_amount"), "disbursed_date")
         .filter(F.col("_dk").isNotNull())
-        .groupBy("_dk").agg(F.min(F.struct("disbursed_date", "loan_amount")).alias("_d"))
+        .groupBy("_dk").agg(F.max(F.struct("disbursed_date", "loan_amount")).alias("_d"))
     )
     j = j.join(prev, j["lead_key"] == prev["_pk"], "left").join(disb, j["lead_key"] == disb["_dk"], "left")
     disbursed = F.col("_dk").isNotNull()
     return j.select(
         F.last_day(F.lit(period)).alias("report_date"),
-        F.col("lead_id").cast("string").alias("phone_number"),
+        F.col("lead_key").cast("string").alias("phone_number"),
         F.col("sent_day").alias("received_date"),
         "score_range",
         F.when(disbursed, F.lit("Y")).otherwise(upper_trim("qualify")).alias("qualified"),
         "old_qualified", "reason",
         F.when(disbursed, F.lit("disbursed")).alias("change_reason"),
-        "lead_id",
+        F.col("lead_key").alias("lead_id"),
         F.col("_d.loan_amount").alias("loan_amount"),
-        F.col("_d.disbursed_date").alias("disbursed_date"),
+        utc_day("_d.disbursed_date").alias("disbursed_date"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import rules
 from ..functions import attributes as A
 from ..functions.core import MONEY, canonical_id, money, round_money, with_vat
-from ..operators.matching import latest_per_key
+from ..operators.matching import latest_per_key, rows_with_keys
 from ..operators.shaping import with_total
 from ..sources.landed import read_by_heading
 from ..sources.tables import Tables
@@ -130,7 +130,7 @@ def reattribute(matched: DataFrame, leads: DataFrame) -> DataFrame:
     # Only phones of contracts that move need their latest lead: the lead log is cut to
     # those phones (a statement-sized key set) before it is aggregated.
     phones = m.filter(F.col("_needs")).select("phone_number").distinct()
-    candidates = banded_leads(leads).filter(F.col("sent_at").isNotNull()).join(phones, "phone_number", "left_semi")
+    candidates = rows_with_keys(banded_leads(leads).filter(F.col("sent_at").isNotNull()), phones, "phone_number", "lead_id")
     latest = latest_per_key(
         candidates, "phone_number", ["sent_day", "lead_id"], ["score", "band", "telco_code"], prefix="_r_",
     ).withColumnRenamed("phone_number", "_r_phone")

@@ -17,7 +17,7 @@ from .. import rules
 from ..functions import attributes as A
 from ..functions.core import MONEY, blank_to_null, money, net_of_vat, utc_day
 from ..functions.phones import normalise_phone
-from ..operators.matching import two_way, waterfall
+from ..operators.matching import rows_with_keys, two_way, waterfall
 from ..operators.shaping import with_total
 from ..sources.tables import Tables
 from .leads import eligible_tier_leads, latest_send_day, latest_send_day_per_phone_df, prepare_leads
@@ -113,7 +113,7 @@ def recon_tiered_products_df(leads: DataFrame, product_statement: DataFrame, per
     phones = s.select(F.col("_phone").alias("phone_number")).filter(F.col("phone_number").isNotNull()).unionByName(
         nid_phones
     ).distinct()
-    latest = latest_send_day(eligible.join(phones, "phone_number", "left_semi"))
+    latest = latest_send_day(rows_with_keys(eligible, phones, "phone_number", "lead_id"))
     l = latest.select(
         "lead_id", F.col("phone_number").alias("_l_phone"), F.col("nid").alias("_l_nid"),
         "bound_code", "score", "bank_code", "created_at",

@@ -53,6 +53,8 @@ BOUND_CODE_SCORE_RANGES = {"MULTI01": "[600-629]", "MULTI02": "[630+]"}
 # Per-lead fee of qualified verdicts, by score range.
 WEB_LEAD_FEES = {"[581-600]": Decimal(140000), "[600-629]": Decimal(168000), "[630+]": Decimal(168000)}
 SMS_LEAD_FEES = {"[600-629]": Decimal(184000), "[630+]": Decimal(280000)}
+# Share of the disbursed amount that each carrier's leads are invoiced at.
+DISBURSAL_RATES = {TELCO_B: Decimal("0.055"), TELCO_C: Decimal("0.035")}
 # Risk group by the last two characters of the bound code.
 RISK_GROUPS = {"00": "No Score", "01": "Medium", "02": "High score", "03": "Low"}
 # Attribution windows of the disbursal sheets, in days.

@@ -3,6 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from leadledger.sources.sinks import (
     append_new_keys, read_csv_by_period, replace_period, replace_periods, write_csv_by_period,
 )
@@ -75,3 +78,15 @@ def test_quarantine_holds_the_rows_that_do_not_parse(spark, odd_dir, tmp_path):
     bad = conformed.filter("NOT is_valid").count()
     assert spark.read.parquet(str(tmp_path / "q")).count() == bad
     assert conformed.count() == spark.read.parquet(f"{odd_dir}/loan_disbursals.parquet").count()
+
+
+def test_a_stopped_write_leaves_the_old_month_readable(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for month in (P1, P2):
+        replace_period(spark.range(5), path, month)
+    broken = spark.range(100).repartition(4).selectExpr("if(id = 99, raise_error('stopped'), id) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        replace_period(broken, path, P2)
+    with pytest.raises(Exception, match="stopped"):
+        replace_periods(broken.withColumn("period", F.lit(P2)), path)
+    assert {tuple(r) for r in spark.read.parquet(path).groupBy("period").count().collect()} == {(P1, 5), (P2, 5)}

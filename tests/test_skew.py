@@ -5,7 +5,9 @@ import random
 
 from builders import table
 
+from leadledger.operators.matching import rows_with_keys
 from leadledger.plans import leads as L
+from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
 
@@ -50,3 +52,20 @@ def test_latest_send_day_under_skew(spark):
     want = sorted(r["lead_id"] for r in rows if r["bank_code"] == "tier_bank" and r["sent_at"] is not None
                   and r["phone_number"] is not None and r["sent_at"].date() == best[r["phone_number"]])
     assert got == want
+
+
+def test_leads_of_a_hot_phone_are_dealt_over_tasks(spark):
+    df, rows = skewed_leads(spark, n=6000)
+    phones = spark.createDataFrame([("0999999999",), ("none",)], "phone_number string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        spark.conf.set("spark.sql.adaptive.enabled", False)
+        found = rows_with_keys(df, phones, "phone_number", "lead_id")
+        per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        ids = {r["lead_id"] for r in found.collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert ids == {r["lead_id"] for r in rows if r["phone_number"] == "0999999999"}
+    assert max(per_task) < sum(per_task) / 2

@@ -19,6 +19,8 @@ from ..functions import attributes as A
 from ..functions.core import MONEY, add_months, in_month, upper_trim, utc_day, utc_instant, utc_month
 from ..operators.matching import rows_with_keys
 from ..operators.shaping import write_routes
+from ..sources.sinks import append_new_keys, table_exists
+from ..sources.storage import materialize
 from ..sources.tables import Tables
 from .periods import resolve
 
@@ -441,10 +443,17 @@ def recon_dropoff_df(applications: DataFrame, cards: DataFrame, pushes: DataFram
     return out
 
 
-def recon_dropoff(spark: SparkSession, data_dir: str, period=None) -> DataFrame:
-    """Drop-off billing for one month (default: the close month), before the history check."""
+def recon_dropoff(spark: SparkSession, data_dir: str, period=None, history_path: str | None = None) -> DataFrame:
+    """Drop-off billing for one month (default: the close month).  With `history_path`, the table of billed cards: those
+    of earlier months are left out and the month's own are added, each once however often it runs."""
     t = Tables(spark, data_dir)
-    return recon_dropoff_df(t.applications, t.cards, t.pushes, resolve(t, period)).drop("period")
+    p = resolve(t, period)
+    known = history_path is not None and table_exists(spark, history_path)
+    ledger = recon_dropoff_df(t.applications, t.cards, t.pushes, p, spark.read.parquet(history_path) if known else None)
+    if history_path is not None:
+        ledger = materialize(ledger)  # the history that it was checked against is about to grow
+        append_new_keys(ledger.select("card_no", "period", "fee"), history_path, ["card_no"])
+    return ledger.drop("period")
 
 
 # ---------------------------------------------------------------- minimum-fee cohort

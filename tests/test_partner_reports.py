@@ -3,8 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from builders import table, ts
-from leadledger.plans import cards, invoices, multichannel
+from leadledger.plans import cards, invoices, multichannel, statements
 from leadledger.sources.tables import SCHEMAS, Tables
 
 P = dt.date(2023, 6, 1)
@@ -79,3 +81,28 @@ def test_invoice_lines(spark):
         ("tier_bank", "VAT", None, None): (None, None, money(90000), None),
         ("tier_bank", "TOTAL", None, None): (None, None, money(990000), "chín trăm chín mươi nghìn đồng"),
     }
+
+
+def test_statements_end_with_their_footer(spark, sf001, tmp_path):
+    path = str(tmp_path / "statements")
+    for month in (P, dt.date(2019, 1, 1)):  # the second has no lines
+        closing = statements.partner_statement_footer_by_partner(spark, sf001, month, path).collect()
+        written = spark.read.parquet(path).filter(F.col("period") == F.lit(month)).collect()
+        assert len(closing) == 12
+        for partner in statements.PARTNERS:
+            rows = sorted((r for r in written if r["partner"] == partner), key=lambda r: r["line_no"])
+            foot = sorted((r for r in closing if r["partner"] == partner), key=lambda r: r["line_no"])
+            assert [r["line_no"] for r in rows] == list(range(1, len(rows) + 1)) and foot[0]["detail_lines"] == len(rows) - 3
+            assert [(r["label"], r["price"]) for r in rows[-3:]] == [(r["label"], r["price"]) for r in foot]
+            assert sum(r["price"] or 0 for r in rows[:-3]) == foot[0]["price"]
+
+
+def test_dropoff_bills_against_the_history(spark, sf001, tmp_path):
+    path, month = str(tmp_path / "history"), dt.date(2023, 10, 1)
+    first = cards.recon_dropoff(spark, sf001, month, path).collect()
+    assert sorted(cards.recon_dropoff(spark, sf001, month, path).collect()) == sorted(first)
+    assert spark.read.parquet(path).count() == len(first) > 0
+    # Made up for the test: one card was billed a month before.
+    card, early = first[0]["card_no"], str(tmp_path / "early")
+    spark.createDataFrame([(card, dt.date(2023, 9, 1), Decimal(240000))], "card_no string, period date, fee decimal(20,2)").write.parquet(early)
+    assert {r["card_no"] for r in cards.recon_dropoff(spark, sf001, month, early).collect()} == {r["card_no"] for r in first} - {card}

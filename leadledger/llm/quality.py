@@ -21,8 +21,8 @@ from .text import add_columns, in_fold, utf8
 WIDTH, FILTERS = 5, 16
 #: Chunks are 256 bytes long and start every 128 bytes.
 STEP = 128
-#: The network learns from at most this many labelled documents, each of at most so many bytes.
-SAMPLE_ROWS, SAMPLE_BYTES = 4000, 16_384
+#: The network learns from at most this many labelled documents, and from at most so many characters of each.
+SAMPLE_ROWS, SAMPLE_CHARS = 4000, 16_384
 
 
 class Network(NamedTuple):
@@ -95,12 +95,18 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 500, batch: int = 64
     return net
 
 
-def learn_quality(labelled: DataFrame, rows: int = SAMPLE_ROWS, most_bytes: int = SAMPLE_BYTES) -> Network:
-    """The network for `labelled` (doc_id, text, quality), fitted on the driver to a sample of bounded size: the `rows`
-    documents of at most `most_bytes` bytes whose ids have the smallest hashes.  Rows without a label teach nothing."""
-    known = labelled.where(F.col("quality").isin(0, 1) & (F.coalesce(F.octet_length("text"), F.lit(0)) <= most_bytes))
-    sample = known.select("text", "quality", F.xxhash64("doc_id").alias("at")).orderBy("at", "text").limit(rows).toArrow()
-    return train(sample["text"].combine_chunks(), sample["quality"].to_numpy().astype(np.float32))
+def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, most: int = SAMPLE_CHARS) -> Network:
+    """The network for `docs` (doc_id, text) and `labels` (doc_id, quality), fitted on the driver to a sample of bounded
+    size: the `rows` labelled documents whose ids have the smallest hashes, and of a text longer than `most` characters
+    a stretch of that length from anywhere in it.  Rows without a label teach nothing."""
+    at = F.xxhash64("doc_id")
+    chosen = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality", at.alias("at")).orderBy("at", "quality").limit(rows)
+    text = F.coalesce("text", F.lit(""))
+    start = F.pmod("at", F.greatest(F.length(text) - most + 1, F.lit(1))) + 1
+    # The chosen labels are few, so they go to the documents and only their texts move.
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("at", F.substring(text, start.cast("int"), F.lit(most)).alias("text"), "quality")
+    found = sample.orderBy("at", "text").toArrow()
+    return train(found["text"].combine_chunks(), found["quality"].to_numpy().astype(np.float32))
 
 
 def score_quality(docs: DataFrame, net: Network, keep: list[str] | None = None) -> DataFrame:
@@ -115,6 +121,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
     held_out = in_fold(F.col("doc_id"), 4, 2)
-    net = learn_quality(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    net = learn_quality(docs, labels.where(~held_out))
     scored = score_quality(docs, net, keep=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

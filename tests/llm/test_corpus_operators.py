@@ -123,7 +123,7 @@ def test_quality_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(w + "$$$" * (i % 3 == 0) for w in sentence(rng, 40).split()), int(i % 3 != 0)) for i in range(400)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    net = quality.learn_quality(labelled.where("doc_id < 300"))
+    net = quality.learn_quality(labelled.drop("quality"), labelled.where("doc_id < 300").drop("text"))
     scored = quality.score_quality(labelled.where("doc_id >= 300"), net).collect()
     assert sum((r.score >= 0.5) == bool(r.quality) for r in scored) >= 98
     assert 0 <= quality.score_quality(spark.createDataFrame([(None,)], "text string"), net).first().score <= 1

@@ -23,6 +23,8 @@ from .text import add_columns, in_fold, pieces, utf8
 
 UNKNOWN = "und"
 PROFILE_SIZE = 300
+#: N-grams are counted over so much text at once.
+PIECE_BYTES = 256 << 10
 
 #: Byte classes: 0 separates words, then a-z, then the bytes of non-ASCII characters.
 LETTERS = np.zeros(256, np.int32)
@@ -54,21 +56,26 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     def rows(totals: dict) -> Iterator[pa.RecordBatch]:
         for name, n in totals.items():
             seen = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(n[seen])],
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(n[seen], pa.int64())],
                                              names=["lang", "gram", "n"])
         totals.clear()
 
     def count(batches):
         totals: dict = {}
-        for batch in pieces(batches, "text"):
+        seen = 0
+        for batch in pieces(batches, "text", PIECE_BYTES):
             grams, row = grams_of(batch.column("text"))
+            seen += len(grams)
+            if seen > 1 << 30:  # before a 32-bit count can be full
+                yield from rows(totals)
+                seen = len(grams)
             coded = batch.column("lang").dictionary_encode()
             lang = coded.indices.to_numpy()[row]
             for k, name in enumerate(coded.dictionary.to_pylist()):
-                if name not in totals and len(totals) == 4:  # a table takes 32 MB
+                if name not in totals and len(totals) == 4:  # a table takes 16 MB
                     yield from rows(totals)
                 n = np.bincount(grams[lang == k])
-                totals.setdefault(name, np.zeros(1 << 22, np.int64))[:len(n)] += n
+                totals.setdefault(name, np.zeros(1 << 22, np.int32))[:len(n)] += n.astype(np.int32)
         yield from rows(totals)
 
     labelled = docs.select("text", "lang").dropna()

@@ -16,6 +16,7 @@ leaves nothing half-written, on any storage that Spark can write to.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 
@@ -93,6 +94,9 @@ class WordEncoder:
         self.model = Tokenizer.from_str(tokenizer)
         self.model.no_truncation()
         self.model.no_padding()
+        # Under a tokenizer that lower-cases, ASCII runs can be folded beforehand: fewer of them differ then.
+        self.folds = self.model.normalizer is not None and self.model.normalizer.normalize_str("A") == "a"
+        self.special = "|".join(re.escape(t.content) for t in self.model.get_added_tokens_decoder().values()) or r"\z\A."
         self.places: dict[str, int] = {}
         self.known = pa.array([], pa.list_(pa.uint32()))
 
@@ -117,7 +121,10 @@ class WordEncoder:
         found = []
         for part in stretches(texts):
             split = pc.ascii_split_whitespace(part)
-            coded = pc.list_flatten(split).dictionary_encode()
+            words = pc.list_flatten(split)
+            if self.folds and not pc.any(pc.match_substring_regex(part, self.special, ignore_case=True)).as_py():
+                words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+            coded = words.dictionary_encode()
             runs = coded.dictionary.to_pylist()
             if len(self.places) > MOST_KNOWN:
                 self.places, self.known = {}, self.known[:0]

@@ -40,7 +40,7 @@ def test_files_hold_every_document_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "PIECE_BYTES", 500)
     monkeypatch.setattr(token_files, "MOST_KNOWN", 20)
     monkeypatch.setattr(text, "STRETCH_BYTES", 400)
-    texts = {5: None, -3: "", 9: "It's 3 CATS　and <|endoftext|> dogs!", 2: "Été \t 日本\n" * 40, 11: " \n ", 3: "\x01 a\x01 \x01\x01", 4: "x" * 3000,
+    texts = {5: None, -3: "", 9: "It's 3 CATS　and <|endoftext|> dogs!", 2: "Été \t 日本\n" * 40, 11: " \n ", 3: "\x01 a\x01 \x01\x01", 4: "x" * 3000, 6: "<|EndOfText|> <|endoftext|> J\u030c ABC abc I\u0307",
              **{k: f"plain text number {k}" for k in range(100, 160)}}
     rows = [(t, k, "other") for k, t in texts.items()] + [("first", 9, None), ("no id", None, None)]  # a repeated and a null id
     docs = spark.createDataFrame(rows, "text string, doc_id long, ids string").repartition(5)

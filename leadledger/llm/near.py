@@ -10,18 +10,26 @@ weights, two signatures agree in a slot with the Jaccard similarity of the sets.
 
 Documents that agree in a whole band of slots share a bucket.  A pair links when the
 Jaccard similarity of its shingle sets is 0.8 or more, and linked documents form a
-class.  Each bucket is first compared with its hub, the member that shares the most
-buckets with others, which is where the original of a group of copies stands.  While a
-bucket holds several classes, further members become hubs and are compared with those
-outside their class, so in the end any two of a bucket are in one class or were compared.
+class.  The hub of a bucket is the member that shares the most buckets with others, which
+is where the original of a group of copies stands.  Each document is first compared with
+its best hub alone.  While a bucket holds several classes, further members become hubs and
+are compared with those outside their class.
+
+Most members that stay apart need no such comparison.  A few documents hold each rare
+shingle, so pairs that share one are counted and, if they share enough, compared.  Pairs that
+share none can only have their common shingles in both, which bounds how large a set may be
+that is still similar enough.  A copy with too many changes of its own drops out by that bound
+instead of meeting the whole bucket.  In the end any two of a bucket are in one class, were
+compared or are too different by their bounds.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.graph import min_label_components
 from ..sources.storage import materialize
@@ -35,6 +43,8 @@ BANDS, ROWS = 20, 4
 BUCKET = ["band", "value"]
 #: A bucket has one hub in the first round, and in each later one up to so many times as many as before.
 MORE_HUBS = 8
+#: A shingle is rare if at most so many of the documents that are still apart hold it.
+RARE = 8
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -66,8 +76,8 @@ def prob_min_hash(hashes: np.ndarray, weights: np.ndarray, row: np.ndarray, rows
 
 
 def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, words: int = WORDS) -> DataFrame:
-    """(doc_id, text_key, shingle_set, bands): a hash of each document's text, of its shingle set and of each band of its
-    signature; the last two are null where the text has no words."""
+    """(doc_id, text_key, shingle_set, size, bands): a hash of each document's text, of its shingle set, the size of that set and
+    a hash of each band of its signature; the hashes of the set and the bands are null where the text has no words."""
 
     def sign(texts: pa.Array) -> list[pa.Array]:
         hashes, row = shingle_sets(texts, words)
@@ -81,10 +91,10 @@ def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, words: int
             key = mix(key * np.uint64(31) + slots[:, :, k] + np.uint64(k))
         lists = ragged(key.astype(np.int64).ravel(), np.full(len(texts), bands), pa.int64())
         none = pa.array(sizes == 0)
-        return [pa.array(whole, pa.int64(), mask=sizes == 0), pa.compute.if_else(none, pa.scalar(None, lists.type), lists)]
+        return [pa.array(whole, pa.int64(), mask=sizes == 0), pa.array(sizes, pa.int64()), pa.compute.if_else(none, pa.scalar(None, lists.type), lists)]
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    return add_columns(keyed, sign, "shingle_set long, bands array<long>", keep=["doc_id", "text_key"], most=4 << 20)
+    return add_columns(keyed, sign, "shingle_set long, size long, bands array<long>", keep=["doc_id", "text_key"], most=4 << 20)
 
 
 def jaccard(pairs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -105,55 +115,124 @@ def jaccard(pairs: DataFrame, words: int = WORDS) -> DataFrame:
     return pairs.mapInArrow(compare, pairs.select(*kept).schema.add("similarity", "double"))
 
 
-def bucket_members(sets: DataFrame) -> DataFrame:
-    """(doc_id, band, value, degree, label) for each row of `sets` (doc_id, bands) in each bucket that it shares.  degree
-    grows with the members it meets, and label is its class, so far its own doc_id."""
-    entries = sets.select("doc_id", F.posexplode("bands").alias("band", "value"))
+def bucket_members(sets: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, band, value, size, reach, degree, label) for each row of `sets` (doc_id, size, bands) in each bucket that it
+    shares.  reach is the size of the largest set that can be similar, degree grows with the members that it meets, and label is
+    its class, so far its own doc_id."""
+    entries = sets.select("doc_id", "size", F.posexplode("bands").alias("band", "value"))
     shared = entries.groupBy(*BUCKET).agg(F.count("*").alias("members")).where("members > 1")
     members = materialize(entries.join(shared, BUCKET))
     degree = members.groupBy("doc_id").agg(F.sum(F.log("members")).alias("degree"))
-    return members.drop("members").join(degree, "doc_id").withColumn("label", F.col("doc_id"))
+    return members.drop("members").join(degree, "doc_id").withColumn("label", F.col("doc_id")).withColumn(
+        "reach", reach(F.col("size"), F.col("size"), similarity))
+
+
+def reach(common: Column, size: Column, similarity: float) -> Column:
+    """The size of the largest set that can be similar to one of `size` shingles, of which `common` may be shared: with m
+    shingles in the other, the similarity is at most common / (size + m - common)."""
+    return common * (1 + similarity) / similarity - size + 0.001
+
+
+def rare_shingles(texts: DataFrame, words: int = WORDS, most: int = RARE) -> DataFrame:
+    """(shingle, doc_id, holders) for each shingle that at most `most` of `texts` (doc_id, text) hold."""
+
+    def cut(batches):
+        for batch in pieces(batches, "text"):
+            hashes, row = shingle_sets(batch.column("text"), words)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), batch.column("doc_id").take(pa.array(row))],
+                                             names=["shingle", "doc_id"])
+
+    shingles = texts.select("doc_id", "text").mapInArrow(cut, StructType().add("shingle", "long").add(texts.schema["doc_id"]))
+    return shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= most), "shingle")
+
+
+def pairs_by_rare_shingles(rare: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """(left, right): the pairs of `docs` (doc_id, size, common, label) that share rare shingles, are of different classes and
+    would be similar if they shared all their common ones too."""
+    held = rare.where("holders > 1")
+    both = held.select("shingle", F.col("doc_id").alias("left")).join(
+        held.select("shingle", F.col("doc_id").alias("right")), "shingle").where("left < right").groupBy("left", "right").agg(
+        F.count("*").alias("shared"))
+    for side in ("left", "right"):
+        of_side = docs.select(F.col("doc_id").alias(side), F.struct("size", "common", "label").alias(f"{side}_doc"))
+        both = both.join(of_side, side)
+    most = F.col("shared") + F.least("left_doc.common", "right_doc.common")
+    enough = F.col("right_doc.size") <= reach(most, F.col("left_doc.size"), similarity)
+    return both.where(enough & (F.col("left_doc.label") != F.col("right_doc.label"))).select("left", "right")
 
 
 def unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with more than one class, with `main`, the size and label of the bucket's largest."""
-    sizes = members.groupBy(*BUCKET, "label").agg(F.count("*").alias("size"))
-    mixed = sizes.groupBy(*BUCKET).agg(F.max(F.struct("size", "label")).alias("main"), F.count("*").alias("classes"))
-    return members.drop("main").join(mixed.where("classes > 1").drop("classes"), BUCKET)
+    """The members that another one of their bucket can be similar to, in buckets with more than one class, with `main`, the
+    number of members and label of the bucket's largest class."""
+    classes = members.groupBy(*BUCKET, "label").agg(
+        F.count("*").alias("members"), F.min("size").alias("shortest"), F.max("reach").alias("farthest"))
+    mixed = classes.groupBy(*BUCKET).agg(
+        F.max(F.struct("members", "label")).alias("main"), F.count("*").alias("classes"),
+        F.min("shortest").alias("shortest"), F.max("farthest").alias("farthest")).where("classes > 1")
+    reached = (F.col("shortest") <= F.col("reach")) & (F.col("size") <= F.col("farthest"))
+    return members.drop("main").join(mixed, BUCKET).where(reached).drop("classes", "shortest", "farthest")
 
 
 def hubs_of(members: DataFrame, most: int) -> DataFrame:
-    """(band, value, hub, hub_label): up to `most` hubs of each bucket of unsettled members.  The largest class gives none,
-    as the others are compared with all of it."""
-    free = members.where("main.size = 1 or label != main.label")
+    """(band, value, hub): up to `most` hubs of each bucket of unsettled members, with their other columns.  The largest class
+    gives none, as the others are compared with all of it."""
+    free = members.where("main.members = 1 or label != main.label")
     best = free.groupBy(*BUCKET, F.pmod(F.xxhash64("doc_id"), F.lit(most)).alias("part")).agg(
-        F.max(F.struct("degree", "doc_id", "label")).alias("best"))
-    return best.select(*BUCKET, F.col("best.doc_id").alias("hub"), F.col("best.label").alias("hub_label"))
+        F.max(F.struct("degree", "doc_id", "label", "size", "reach")).alias("hub"))
+    return best.select(*BUCKET, "hub")
+
+
+def possible_pairs(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """(doc_id, hub) for members and hubs of one bucket that are of different classes and can be similar by their bounds."""
+    near = (F.col("size") <= F.col("hub.reach")) & (F.col("hub.size") <= F.col("reach"))
+    return members.join(hubs, BUCKET).where(near & (F.col("label") != F.col("hub.label"))).select("doc_id", "hub")
 
 
 def find_links(docs: DataFrame, sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Links (left, right) between rows of `sets` (doc_id, bands), whose texts are in `docs`, and (doc_id, label), the class
-    of each linked document.  Any two documents of a bucket are in one class or were compared."""
-    members, most = materialize(bucket_members(sets)), 1
+    """Links (left, right) between rows of `sets` (doc_id, size, bands), whose texts are in `docs`, and (doc_id, label), the
+    class of each linked document.  Any two documents of a bucket are in one class, were compared or cannot be similar."""
+    members = materialize(bucket_members(sets, similarity))
     texts = materialize(texts_of(docs, members.select("doc_id").distinct()))
     left, right = (texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")) for side in ("left", "right"))
     links = members.select(F.col("doc_id").alias("left"), F.col("doc_id").alias("right")).limit(0)
     classes = members.select("doc_id", "label").limit(0)
+
+    def compare(pairs: DataFrame, members: DataFrame) -> DataFrame:
+        """Add the links among `pairs`, and return `members` with their classes after that."""
+        nonlocal links, classes
+        found = materialize(jaccard(pairs.join(left, "left").join(right, "right")).where(F.col("similarity") >= similarity))
+        if found.isEmpty():
+            return members
+        links = links.union(found.select("left", "right")).distinct()
+        ends = links.select(F.explode(F.array("left", "right")).alias("doc_id"), F.struct("left", "right").alias("key"))
+        classes = min_label_components(ends.select("doc_id", F.col("doc_id").alias("label")).distinct(), ends, ["doc_id"])
+        return members.drop("label").join(classes, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+
+    # At first, each document meets only the best of its buckets' hubs.
+    best = possible_pairs(members, hubs_of(unsettled(members), 1)).groupBy("doc_id").agg(F.max("hub").alias("hub"))
+    members = materialize(unsettled(compare(ordered(best), members)))
+
+    apart = members.select("doc_id", "size", "label").distinct()
+    rare = materialize(rare_shingles(texts.join(apart, "doc_id", "left_semi")))
+    common = F.col("size") - F.coalesce("rare", F.lit(0))
+    apart = materialize(apart.join(rare.groupBy("doc_id").agg(F.count("*").alias("rare")), "doc_id", "left").withColumn("common", common))
+    bounds = apart.select("doc_id", reach(F.col("common"), F.col("size"), similarity).alias("reach"))
+    members = members.drop("reach").join(bounds, "doc_id").where(F.col("reach") >= similarity * F.col("size"))
+    members, most = compare(pairs_by_rare_shingles(rare, apart, similarity), members), 1
+
     while not (members := materialize(unsettled(members))).isEmpty():
         hubs = materialize(hubs_of(members, most))
-        pairs = members.join(hubs, BUCKET).where("label != hub_label").select(
-            F.least("doc_id", "hub").alias("left"), F.greatest("doc_id", "hub").alias("right")).distinct()
-        found = materialize(jaccard(pairs.join(left, "left").join(right, "right")).where(F.col("similarity") >= similarity))
-        members = members.join(hubs.select(*BUCKET, F.col("hub").alias("doc_id")), [*BUCKET, "doc_id"], "left_anti")
-        if not found.isEmpty():
-            links = links.union(found.select("left", "right")).distinct()
-            ends = links.select(F.explode(F.array("left", "right")).alias("doc_id"), F.struct("left", "right").alias("key"))
-            classes = min_label_components(ends.select("doc_id", F.col("doc_id").alias("label")).distinct(), ends, ["doc_id"])
-            members = members.drop("label").join(classes, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-        most *= MORE_HUBS
+        pairs = ordered(possible_pairs(members, hubs))
+        members = members.join(hubs.select(*BUCKET, F.col("hub.doc_id").alias("doc_id")), [*BUCKET, "doc_id"], "left_anti")
+        members, most = compare(pairs, members), most * MORE_HUBS
     return links, classes
 
 
+def ordered(pairs: DataFrame) -> DataFrame:
+    """(left, right) for `pairs` (doc_id, hub), each once with the smaller id first."""
+    return pairs.select(F.least("doc_id", "hub.doc_id").alias("left"), F.greatest("doc_id", "hub.doc_id").alias("right")).distinct()
+
+
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """(doc_id, text) of the documents in `ids`, each once.  A bitmap of fixed size drops nearly all others before the join."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap(ids.select(F.xxhash64("doc_id").alias("shingle"))))
@@ -175,9 +254,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     shingles.  Rows that repeat a doc_id should repeat its text too."""
     signed = materialize(signatures(docs))
     sets = signed.where("shingle_set is not null and doc_id is not null").groupBy("shingle_set").agg(
-        F.min(F.struct("doc_id", "bands")).alias("first"))
+        F.min(F.struct("doc_id", "size", "bands")).alias("first"))
     sets = materialize(sets.select("shingle_set", "first.*"))
-    links, classes = find_links(docs, sets.select("doc_id", "bands"), similarity)
+    links, classes = find_links(docs, sets.select("doc_id", "size", "bands"), similarity)
     linked = links.select(F.explode(F.array("left", "right")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
     of_set = sets.select("shingle_set", "doc_id").join(classes, "doc_id", "left").join(linked, "doc_id", "left").select(
         "shingle_set", F.coalesce("label", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))

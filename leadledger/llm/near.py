@@ -42,7 +42,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 BUCKET = ["band", "value"]
 #: A bucket has one hub in the first round, and in each later one up to so many times as many as before.
-MORE_HUBS = 8
+MORE_HUBS = 64
 #: A shingle is rare if at most so many of the documents that are still apart hold it.
 RARE = 8
 
@@ -218,13 +218,16 @@ def find_links(docs: DataFrame, sets: DataFrame, similarity: float) -> tuple[Dat
     apart = materialize(apart.join(rare.groupBy("doc_id").agg(F.count("*").alias("rare")), "doc_id", "left").withColumn("common", common))
     bounds = apart.select("doc_id", reach(F.col("common"), F.col("size"), similarity).alias("reach"))
     members = members.drop("reach").join(bounds, "doc_id").where(F.col("reach") >= similarity * F.col("size"))
-    members, most = compare(pairs_by_rare_shingles(rare, apart, similarity), members), 1
+    by_rare, most = pairs_by_rare_shingles(rare, apart, similarity), 1
 
     while not (members := materialize(unsettled(members))).isEmpty():
         hubs = materialize(hubs_of(members, most))
         pairs = ordered(possible_pairs(members, hubs))
+        pairs = pairs.union(by_rare).distinct() if most == 1 else pairs
         members = members.join(hubs.select(*BUCKET, F.col("hub.doc_id").alias("doc_id")), [*BUCKET, "doc_id"], "left_anti")
         members, most = compare(pairs, members), most * MORE_HUBS
+    if most == 1:  # no bucket was left for the hubs
+        compare(by_rare, members)
     return links, classes
 
 

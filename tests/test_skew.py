@@ -5,7 +5,7 @@ import random
 
 from builders import table
 
-from leadledger.operators.matching import rows_with_keys
+from leadledger.operators.matching import join_dealt, rows_with_keys
 from leadledger.plans import leads as L
 from pyspark.sql import functions as F
 
@@ -69,3 +69,22 @@ def test_leads_of_a_hot_phone_are_dealt_over_tasks(spark):
             spark.conf.set(k, v)
     assert ids == {r["lead_id"] for r in rows if r["phone_number"] == "0999999999"}
     assert max(per_task) < sum(per_task) / 2
+
+
+def test_pairs_of_a_hot_phone_are_dealt_over_tasks(spark):
+    left = spark.createDataFrame([(i, "hot" if i % 2 else f"p{i}") for i in range(400)] + [(900, None)], "a long, phone string")
+    right = spark.createDataFrame([(i, "hot" if i < 300 else f"p{i}") for i in range(400)], "b long, phone string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        spark.conf.set("spark.sql.adaptive.enabled", False)
+        joined = join_dealt(left, right, "phone", "b", most=20)
+        per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        got = sorted((r["a"], -1 if r["b"] is None else r["b"]) for r in joined.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = [(i, b) for i in range(1, 400, 2) for b in range(300)]
+    want += [(i, i if i >= 300 else -1) for i in range(0, 400, 2)] + [(900, -1)]
+    assert got == sorted(want)
+    assert max(per_task) < sum(per_task) / 2

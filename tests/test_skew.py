@@ -88,3 +88,11 @@ def test_pairs_of_a_hot_phone_are_dealt_over_tasks(spark):
     want += [(i, i if i >= 300 else -1) for i in range(0, 400, 2)] + [(900, -1)]
     assert got == sorted(want)
     assert max(per_task) < sum(per_task) / 2
+
+
+def test_wanted_keys_are_not_sent_to_every_task(spark):
+    # The keys are multiplied by the salts after their size is estimated.
+    df, _ = skewed_leads(spark, n=60)
+    found = rows_with_keys(df, df.select("phone_number").distinct(), "phone_number", "lead_id")
+    assert found.count() == df.filter("phone_number IS NOT NULL").count()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()

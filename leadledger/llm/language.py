@@ -11,7 +11,7 @@ language by name, so results do not depend on the order of rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from .text import add_columns, in_fold, pieces, utf8
 
 UNKNOWN = "und"
 PROFILE_SIZE = 300
-#: N-grams are counted over so much text at once.
+#: N-grams are counted and ranked over so much text at once.
 PIECE_BYTES = 256 << 10
 
 #: Byte classes: 0 separates words, then a-z, then the bytes of non-ASCII characters.
@@ -49,37 +49,40 @@ def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(grams), np.concatenate([row[one], row[two], row[three]])
 
 
-def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
-    """(lang, gram, place): the `size` most frequent n-grams of each language over all rows of `docs` (text, lang).
-    Rows without text or language teach nothing."""
+def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, gram, n): how often each n-gram occurs in the batches (text, lang) by language; it may come in several rows."""
+    totals: dict = {}
 
-    def rows(totals: dict) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[pa.RecordBatch]:
         for name, n in totals.items():
             seen = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(n[seen], pa.int64())],
                                              names=["lang", "gram", "n"])
         totals.clear()
 
-    def count(batches):
-        totals: dict = {}
-        seen = 0
-        for batch in pieces(batches, "text", PIECE_BYTES):
-            grams, row = grams_of(batch.column("text"))
-            seen += len(grams)
-            if seen > 1 << 30:  # before a 32-bit count can be full
-                yield from rows(totals)
-                seen = len(grams)
-            coded = batch.column("lang").dictionary_encode()
-            lang = coded.indices.to_numpy()[row]
-            for k, name in enumerate(coded.dictionary.to_pylist()):
-                if name not in totals and len(totals) == 4:  # a table takes 16 MB
-                    yield from rows(totals)
-                n = np.bincount(grams[lang == k])
-                totals.setdefault(name, np.zeros(1 << 22, np.int32))[:len(n)] += n.astype(np.int32)
-        yield from rows(totals)
+    seen = 0
+    for batch in pieces(batches, "text", PIECE_BYTES):
+        grams, row = grams_of(batch.column("text"))
+        seen += len(grams)
+        if seen > 1 << 30:  # before a 32-bit count can be full
+            yield from rows()
+            seen = len(grams)
+        coded = batch.column("lang").dictionary_encode()
+        lang = coded.indices.to_numpy()[row]
+        for k, name in enumerate(coded.dictionary.to_pylist()):
+            if name not in totals:
+                if len(totals) == 4:  # a table takes 16 MB
+                    yield from rows()
+                totals[name] = np.zeros(1 << 22, np.int32)
+            np.add.at(totals[name], grams[lang == k], np.int32(1))
+    yield from rows()
+
 
+def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
+    """(lang, gram, place): the `size` most frequent n-grams of each language over all rows of `docs` (text, lang).
+    Rows without text or language teach nothing."""
     labelled = docs.select("text", "lang").dropna()
-    counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = labelled.mapInArrow(count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     return counts.withColumn("place", F.row_number().over(by_count) - 1).where(F.col("place") < size).drop("n")
 
@@ -122,7 +125,7 @@ def identify_language(docs: DataFrame, profiles: DataFrame, keep: list[str] | No
         score = np.where(letters, 1 - distance.min(0) / most, 0)
         return [names.take(pa.array(np.where(letters, best, len(langs)))), np.clip(score, 0, 1)]
 
-    return add_columns(docs, predict, "lang_pred string, score double", keep=keep)
+    return add_columns(docs, predict, "lang_pred string, score double", keep=keep, most=PIECE_BYTES)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, words: int
         return [pa.array(whole, pa.int64(), mask=sizes == 0), pa.array(sizes, pa.int64()), pa.compute.if_else(none, pa.scalar(None, lists.type), lists)]
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    return add_columns(keyed, sign, "shingle_set long, size long, bands array<long>", keep=["doc_id", "text_key"], most=4 << 20)
+    return add_columns(keyed, sign, "shingle_set long, size long, bands array<long>", keep=["doc_id", "text_key"])
 
 
 def jaccard(pairs: DataFrame, words: int = WORDS) -> DataFrame:

@@ -57,9 +57,19 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words + 1
 
 
+def packed(values: np.ndarray) -> bytes:
+    """The values, compressed: checkpoints keep binary columns as they are."""
+    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The values that `packed` compressed."""
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd"), kind)
+
+
 def code_corpus(docs: DataFrame) -> DataFrame:
     """Pieces of `docs` (doc_id, text, learn): (piece, docs: the ids, sizes, learn, words, numbers, counts).  `words` are
-    sorted distinct token hashes, `numbers` the tokens as places in them, and `counts` how often each occurs in rows to learn from."""
+    sorted distinct token hashes, `numbers` the tokens as places in them, and `counts` how often each occurs in rows to learn from; the last two are packed."""
     ids = docs.schema["doc_id"].dataType.simpleString()
 
     def code(batches):
@@ -70,7 +80,7 @@ def code_corpus(docs: DataFrame) -> DataFrame:
             learn = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), sizes)
             counts = np.bincount(numbers[learn], minlength=len(words))
             row = [partition + k, batch.column("doc_id").to_pylist(), sizes.tolist(), batch.column("learn").to_pylist(),
-                   words.tobytes(), numbers.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes()]
+                   words.tobytes(), packed(numbers.astype(np.int32)), packed(counts.astype(np.int32))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x], t) for x, t in zip(row, [pa.int64(), pa.list_(batch.column("doc_id").type), pa.list_(pa.int32()),
                                                         pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.binary()])],
@@ -93,9 +103,9 @@ def parts(coded: DataFrame, ranges: int, bigrams: bool) -> DataFrame:
     def split(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                words, counts = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], np.int32)
+                words, counts = np.frombuffer(row["words"], np.uint64), unpacked(row["counts"], np.int32)
                 if bigrams:
-                    pairs = pair_hashes(words[np.frombuffer(row["numbers"], np.int32)], np.array(row["sizes"]))
+                    pairs = pair_hashes(words[unpacked(row["numbers"], np.int32)], np.array(row["sizes"]))
                     words, counts = np.unique(pairs[np.repeat(row["learn"], row["sizes"])], return_counts=True)
                     counts = counts.astype(np.int32)
                 found = [(k, part) for k, part in enumerate(in_ranges(words, ranges)) if part.stop > part.start]
@@ -125,13 +135,13 @@ def merged(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def total_counts(word_parts: DataFrame) -> DataFrame:
-    """(at, piece, totals, tokens, types, once): for each part the whole corpus's count of each of its tokens.  One row of each
+    """(at, piece, totals, tokens, types, once): for each part the whole corpus's count of each of its tokens, packed.  One row of each
     range also has the range's sums: tokens, distinct tokens, and those seen once."""
 
     def total(table: pa.Table) -> pa.Table:
         _, counts, place = merged(table, np.uint64)
         ends = np.cumsum([len(h) // 8 for h in table["hashes"].to_pylist()])
-        totals = [part.tobytes() for part in np.split(counts[place], ends[:-1])]
+        totals = [packed(part) for part in np.split(counts[place], ends[:-1])]
         sums = [int(counts.sum()), int((counts > 0).sum()), int((counts == 1).sum())]
         return pa.table({"at": table["at"], "piece": table["piece"], "totals": pa.array(totals, pa.binary())} | {
             name: pa.array([n] + [0] * (len(table) - 1), pa.int64()) for name, n in zip(("tokens", "types", "once"), sums)})
@@ -207,7 +217,7 @@ def round_edges(sizes: dict[int, int], ranges: int) -> list[int]:
 
 
 def bigram_levels(coded: DataFrame, segments: DataFrame, edges: list[int]) -> DataFrame:
-    """(piece, first, levels) for each piece and round: the levels of its bigrams in the round's ranges, a byte each."""
+    """(piece, first, levels) for each piece and round: the levels of its bigrams in the round's ranges, a byte each, packed."""
     context, done = coded.sparkSession.sparkContext, []
     for first, last in zip(edges, edges[1:]):
         rows = segments.where(F.col("at").between(first, last - 1)).select("at", "bits").collect()
@@ -218,10 +228,10 @@ def bigram_levels(coded: DataFrame, segments: DataFrame, edges: list[int]) -> Da
             bigrams = CountFilter(*shared.value)
             for batch in batches:
                 for row in batch.to_pylist():
-                    tokens = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["numbers"], np.int32)]
+                    tokens = np.frombuffer(row["words"], np.uint64)[unpacked(row["numbers"], np.int32)]
                     levels = bigrams.levels(pair_hashes(tokens, np.array(row["sizes"])))
                     yield pa.RecordBatch.from_arrays([pa.array([row["piece"]], pa.int64()), pa.array([first], pa.int64()),
-                                                      pa.array([levels.tobytes()], pa.binary())], names=["piece", "first", "levels"])
+                                                      pa.array([packed(levels)], pa.binary())], names=["piece", "first", "levels"])
 
         done.append(materialize(coded.select("piece", "sizes", "words", "numbers").mapInArrow(read, "piece long, first long, levels binary")))
         shared.destroy()
@@ -252,8 +262,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def score(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                known = np.frombuffer(b"".join(part["totals"] for part in row["parts"]), np.int64)
-                numbers, sizes = np.frombuffer(row["numbers"], np.int32), np.array(row["sizes"])
+                known = np.concatenate([unpacked(part["totals"], np.int64) for part in row["parts"]])
+                numbers, sizes = unpacked(row["numbers"], np.int32), np.array(row["sizes"])
                 text = np.repeat(np.arange(len(sizes)), sizes)
                 count = known[numbers]
                 base = np.log10((count + 1) / (tokens + types + 1))
@@ -265,7 +275,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 context = known[before]
                 at, level = ranges_of(pair_hashes(hashes[numbers], sizes), ranges), np.zeros(len(numbers))
                 for part, last in zip(row["levels"], edges[1:]):
-                    level[(at >= part["first"]) & (at < last)] = np.frombuffer(part["levels"], np.uint8)
+                    level[(at >= part["first"]) & (at < last)] = unpacked(part["levels"], np.uint8)
                 middle = np.where(level > 0, 2.0 ** (level - 1) * np.where(level > 1, 1.4, 1), 0)  # of the counts of a level
                 pair = np.minimum(middle, np.minimum(count, context))
                 trust = (1 - new_pair) * context / (context + TRUSTED)

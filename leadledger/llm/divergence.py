@@ -78,7 +78,8 @@ def count_chunks(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=["chunk", "lang", "source", "n", "docs"])
 
     counted = docs.select("lang", "source", "text").mapInArrow(count, "chunk string, lang string, source string, n long, docs long")
-    by_group = counted.groupBy("chunk", "lang", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Both groupings find a chunk's rows in one task, so they are shuffled once; few of a task's rows could be summed before that.
+    by_group = counted.repartition("chunk").groupBy("chunk", "lang", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     return by_group.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "docs")).alias("uses"))
 
 

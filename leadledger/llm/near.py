@@ -80,7 +80,13 @@ def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, words: int
     a hash of each band of its signature; the hashes of the set and the bands are null where the text has no words."""
 
     def sign(texts: pa.Array) -> list[pa.Array]:
-        hashes, row = shingle_sets(texts, words)
+        # Cutting the shingles takes the most memory, so it is done for less text at a time.
+        found, before = [], 0
+        for part in pieces([pa.record_batch({"text": texts})], "text"):
+            hashes, row = shingle_sets(part.column("text"), words)
+            found.append((hashes, row + before))
+            before += part.num_rows
+        hashes, row = (np.concatenate(arrays) for arrays in zip(*found))
         sizes = np.bincount(row, minlength=len(texts))
         ends = np.cumsum(sizes)
         sums = np.concatenate([[0], np.cumsum(mix(hashes + np.uint64(7)), dtype=np.uint64)]).astype(np.uint64)
@@ -94,7 +100,7 @@ def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, words: int
         return [pa.array(whole, pa.int64(), mask=sizes == 0), pa.array(sizes, pa.int64()), pa.compute.if_else(none, pa.scalar(None, lists.type), lists)]
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    return add_columns(keyed, sign, "shingle_set long, size long, bands array<long>", keep=["doc_id", "text_key"])
+    return add_columns(keyed, sign, "shingle_set long, size long, bands array<long>", keep=["doc_id", "text_key"], most=4 << 20)
 
 
 def jaccard(pairs: DataFrame, words: int = WORDS) -> DataFrame:

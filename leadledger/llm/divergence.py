@@ -1,9 +1,10 @@
 """How far the sources of a corpus differ in their words, language by language.
 
-Words are counted by chunk factorisation.  A chunk is a run between white space;
-it is counted in each document as it stands, every distinct chunk of the corpus is
+Words are counted by chunk factorisation.  A chunk is a run between white space,
+without case and with all punctuation and digits alike, as no term depends on them; it is
+counted in each document, every distinct chunk of the corpus is
 cut into its terms once, and the terms take over the counts.  A document may hold
-one term in several chunks ("Tea," and "tea"), so a source's documents with a term
+one term in several chunks ("tea-time" and "tea"), so a source's documents with a term
 number at least those of its most widespread chunk and at most those of all its
 chunks together.  Where the threshold lies between the two, the documents that hold
 the term's chunks are read again and counted one by one.
@@ -14,7 +15,7 @@ Null texts, languages and sources count as empty ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,16 +39,43 @@ PIECE_BYTES = 8 << 20
 TERM_BYTES = np.full(256, 0x20, np.uint8)
 TERM_BYTES[0x61:0x7B] = TERM_BYTES[0x41:0x5B] = np.arange(0x61, 0x7B)
 TERM_BYTES[0x80:] = np.arange(0x80, 0x100)
+#: The same within chunks, where only white space is a blank and a full stop stands for all else.
+CHUNK_BYTES = np.where(TERM_BYTES == 0x20, np.uint8(0x2E), TERM_BYTES)
+CHUNK_BYTES[[0x20, *range(0x09, 0x0E)]] = 0x20
+#: So many full stops are cut off either end of a chunk; more of them stay and make it a chunk of its own.
+TRIMMED = 3
 
 
-def count_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """The runs between white space of each text: (text, run, how often) for each pair, and the runs that the numbers stand for."""
+def with_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The texts whose bytes stand end to end in `data`."""
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+
+
+def as_chunks(texts: pa.Array) -> pa.Array:
+    """The texts with their chunks as they are counted, between blanks."""
+    data, bounds = utf8(texts)
+    data = CHUNK_BYTES[data]
+    stop = data == 0x2E
+    for _ in range(TRIMMED):
+        blank = data == 0x20
+        data[1:][stop[1:] & blank[:-1]] = 0x20
+        data[:-1][stop[:-1] & blank[1:]] = 0x20
+    return with_bytes(data, bounds)
+
+
+def count_runs(texts: pa.Array, choose: Callable[[pa.Array], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The runs between white space of each text: (text, run, how often) for each pair, and the runs that the numbers stand for.
+    `choose` tells which of some distinct runs count; by default all do."""
     found = []
     for part in stretches(texts):
         runs = pc.ascii_split_whitespace(part)
         coded = pc.list_flatten(runs).dictionary_encode()
         size = max(len(coded.dictionary), 1)
-        pairs = np.sort(pc.list_parent_indices(runs).to_numpy().astype(np.int64) * size + coded.indices.to_numpy())
+        text, run = pc.list_parent_indices(runs).to_numpy(), coded.indices.to_numpy()
+        if choose:
+            chosen = choose(coded.dictionary)[run]
+            text, run = text[chosen], run[chosen]
+        pairs = np.sort(text.astype(np.int64) * size + run)
         at = np.flatnonzero(np.diff(pairs, prepend=-1))
         text, run = np.divmod(pairs[at], size)
         times = np.diff(at, append=len(pairs))
@@ -64,8 +92,8 @@ def count_chunks(docs: DataFrame) -> DataFrame:
     """(chunk, uses) for every distinct chunk: its occurrences n and its documents in each (lang, source) that has it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", PIECE_BYTES):
-            text, run, times, names = count_runs(batch.column("text"))
+        for batch in pieces(batches, "text", 2 * PIECE_BYTES):  # the more at once, the fewer rows to shuffle
+            text, run, times, names = count_runs(as_chunks(batch.column("text")))
             lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
             group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
             keys = group[text] * len(names) + run
@@ -89,8 +117,7 @@ def cut_into_terms(chunks: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "chunk", PIECE_BYTES):
             data, bounds = utf8(batch.column("chunk"))
-            folded = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(TERM_BYTES[data]))
-            chunk, term, times, names = count_runs(folded)
+            chunk, term, times, names = count_runs(with_bytes(TERM_BYTES[data], bounds))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("chunk").take(pa.array(chunk)), names.take(pa.array(term)), pa.array(times),
                  batch.column("uses").take(pa.array(chunk))], names=["chunk", "term", "times", "uses"])
@@ -104,15 +131,18 @@ def count_documents(docs: DataFrame, parts: DataFrame) -> DataFrame:
     """(lang, term, docs): the documents of the language that hold a chunk of the term, by `parts` (lang, chunk, term)."""
     seen = docs.sparkSession.sparkContext.broadcast(bitmap(parts.select(F.xxhash64("chunk").alias("shingle"))))
 
+    def wanted(names: pa.Array) -> np.ndarray:
+        hashes = np.array([xxhash.xxh64_intdigest(name, 42) for name in names.to_pylist()], np.uint64).view(np.int64)
+        found = np.zeros(len(names), bool)
+        found[marked(seen.value, hashes)] = True
+        return found
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = TaskContext.get().partitionId() << 40
-        for batch in pieces(batches, "text", PIECE_BYTES):
-            text, run, _, names = count_runs(batch.column("text"))
-            hashes = np.array([xxhash.xxh64_intdigest(name, 42) for name in names.to_pylist()], np.uint64).view(np.int64)
-            wanted = np.isin(run, marked(seen.value, hashes))
+        for batch in pieces(batches, "text", 2 * PIECE_BYTES):
+            text, run, _, names = count_runs(as_chunks(batch.column("text")), wanted)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang").take(pa.array(text[wanted])), names.take(pa.array(run[wanted])), pa.array(before + text[wanted])],
-                names=["lang", "chunk", "doc"])
+                [batch.column("lang").take(pa.array(text)), names.take(pa.array(run)), pa.array(before + text)], names=["lang", "chunk", "doc"])
             before += batch.num_rows
 
     held = docs.select("lang", "text").mapInArrow(find, "lang string, chunk string, doc long")

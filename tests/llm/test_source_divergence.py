@@ -49,3 +49,10 @@ def test_matches_loops_over_every_term(spark, monkeypatch, min_docs, top):
 
 def test_no_documents(spark):
     assert divergence.audit_sources(spark.createDataFrame([], "lang string, source string, text string")).count() == 0
+
+
+def test_punctuation_and_case_make_no_chunks_of_their_own(spark):
+    said = "Tea, tea (TEA) 'tea'. 42 tea-time tea;time"
+    docs = spark.createDataFrame([("en", "a", said), ("en", "a", "tea")], "lang string, source string, text string").coalesce(1)
+    found = {row.chunk: [(use.n, use.docs) for use in row.uses] for row in divergence.count_chunks(docs).collect()}
+    assert found == {"tea": [(5, 2)], "tea.time": [(2, 1)]}

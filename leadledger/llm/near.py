@@ -45,6 +45,8 @@ BUCKET = ["band", "value"]
 MORE_HUBS = 64
 #: A shingle is rare if at most so many of the documents that are still apart hold it.
 RARE = 8
+#: What the search keeps between its steps has one partition for so many documents, and one for so many shingles.
+PARTITION_DOCS, PARTITION_SHINGLES = 5_000, 2_000_000
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -121,14 +123,14 @@ def jaccard(pairs: DataFrame, words: int = WORDS) -> DataFrame:
     return pairs.mapInArrow(compare, pairs.select(*kept).schema.add("similarity", "double"))
 
 
-def bucket_members(sets: DataFrame, similarity: float) -> DataFrame:
+def bucket_members(sets: DataFrame, similarity: float, partitions: int) -> DataFrame:
     """(doc_id, band, value, size, reach, degree, label) for each row of `sets` (doc_id, size, bands) in each bucket that it
     shares.  reach is the size of the largest set that can be similar, degree grows with the members that it meets, and label is
     its class, so far its own doc_id."""
     entries = sets.select("doc_id", "size", F.posexplode("bands").alias("band", "value"))
-    shared = entries.groupBy(*BUCKET).agg(F.count("*").alias("members")).where("members > 1")
-    members = materialize(entries.join(shared, BUCKET))
-    degree = members.groupBy("doc_id").agg(F.sum(F.log("members")).alias("degree"))
+    shared = entries.groupBy(*BUCKET).agg(F.count("*").alias("members")).where("members > 1").coalesce(partitions)
+    members = materialize(entries.join(shared, BUCKET).coalesce(partitions))
+    degree = members.groupBy("doc_id").agg(F.sum(F.log("members")).alias("degree")).coalesce(partitions)
     return members.drop("members").join(degree, "doc_id").withColumn("label", F.col("doc_id")).withColumn(
         "reach", reach(F.col("size"), F.col("size"), similarity))
 
@@ -194,11 +196,18 @@ def possible_pairs(members: DataFrame, hubs: DataFrame) -> DataFrame:
     return members.join(hubs, BUCKET).where(near & (F.col("label") != F.col("hub.label"))).select("doc_id", "hub")
 
 
-def find_links(docs: DataFrame, sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+def find_links(docs: DataFrame, sets: DataFrame, similarity: float, partitions: int) -> tuple[DataFrame, DataFrame]:
     """Links (left, right) between rows of `sets` (doc_id, size, bands), whose texts are in `docs`, and (doc_id, label), the
-    class of each linked document.  Any two documents of a bucket are in one class, were compared or cannot be similar."""
-    members = materialize(bucket_members(sets, similarity))
-    texts = materialize(texts_of(docs, members.select("doc_id").distinct()))
+    class of each linked document.  Any two documents of a bucket are in one class, were compared or cannot be similar.
+
+    There are many steps, so each keeps its rows in `partitions` at most: else every shuffle of a few rows would
+    start as many tasks, and leave as many files, as the session has shuffle partitions."""
+
+    def keep(df: DataFrame) -> DataFrame:
+        return materialize(df.coalesce(partitions))
+
+    members = keep(bucket_members(sets, similarity, partitions))
+    texts = keep(texts_of(docs, members.select("doc_id").distinct().coalesce(partitions)))
     left, right = (texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")) for side in ("left", "right"))
     links = members.select(F.col("doc_id").alias("left"), F.col("doc_id").alias("right")).limit(0)
     classes = members.select("doc_id", "label").limit(0)
@@ -206,28 +215,30 @@ def find_links(docs: DataFrame, sets: DataFrame, similarity: float) -> tuple[Dat
     def compare(pairs: DataFrame, members: DataFrame) -> DataFrame:
         """Add the links among `pairs`, and return `members` with their classes after that."""
         nonlocal links, classes
-        found = materialize(jaccard(pairs.join(left, "left").join(right, "right")).where(F.col("similarity") >= similarity))
+        both = pairs.coalesce(partitions).join(left, "left").coalesce(partitions).join(right, "right").coalesce(partitions)
+        found = materialize(jaccard(both).where(F.col("similarity") >= similarity))
         if found.isEmpty():
             return members
-        links = links.union(found.select("left", "right")).distinct()
+        links = links.union(found.select("left", "right")).distinct().coalesce(partitions)
         ends = links.select(F.explode(F.array("left", "right")).alias("doc_id"), F.struct("left", "right").alias("key"))
-        classes = min_label_components(ends.select("doc_id", F.col("doc_id").alias("label")).distinct(), ends, ["doc_id"])
+        classes = min_label_components(ends.select("doc_id", F.col("doc_id").alias("label")).distinct(), ends, ["doc_id"],
+                                       partitions=partitions)
         return members.drop("label").join(classes, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
 
     # At first, each document meets only the best of its buckets' hubs.
     best = possible_pairs(members, hubs_of(unsettled(members), 1)).groupBy("doc_id").agg(F.max("hub").alias("hub"))
-    members = materialize(unsettled(compare(ordered(best), members)))
+    members = keep(unsettled(compare(ordered(best), members)))
 
     apart = members.select("doc_id", "size", "label").distinct()
-    rare = materialize(rare_shingles(texts.join(apart, "doc_id", "left_semi")))
+    rare = keep(rare_shingles(texts.join(apart, "doc_id", "left_semi")))
     common = F.col("size") - F.coalesce("rare", F.lit(0))
-    apart = materialize(apart.join(rare.groupBy("doc_id").agg(F.count("*").alias("rare")), "doc_id", "left").withColumn("common", common))
+    apart = keep(apart.join(rare.groupBy("doc_id").agg(F.count("*").alias("rare")), "doc_id", "left").withColumn("common", common))
     bounds = apart.select("doc_id", reach(F.col("common"), F.col("size"), similarity).alias("reach"))
     members = members.drop("reach").join(bounds, "doc_id").where(F.col("reach") >= similarity * F.col("size"))
     by_rare, most = pairs_by_rare_shingles(rare, apart, similarity), 1
 
-    while not (members := materialize(unsettled(members))).isEmpty():
-        hubs = materialize(hubs_of(members, most))
+    while not (members := keep(unsettled(members))).isEmpty():
+        hubs = keep(hubs_of(members, most))
         pairs = ordered(possible_pairs(members, hubs))
         pairs = pairs.union(by_rare).distinct() if most == 1 else pairs
         members = members.join(hubs.select(*BUCKET, F.col("hub.doc_id").alias("doc_id")), [*BUCKET, "doc_id"], "left_anti")
@@ -262,10 +273,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     those without words are alone in their class, as are those without a doc_id unless another has the same
     shingles.  Rows that repeat a doc_id should repeat its text too."""
     signed = materialize(signatures(docs))
+    all_docs = signed.agg(F.count("*").alias("n"), F.coalesce(F.sum("size"), F.lit(0)).alias("shingles")).first()
+    partitions = all_docs["n"] // PARTITION_DOCS + all_docs["shingles"] // PARTITION_SHINGLES + 1
     sets = signed.where("shingle_set is not null and doc_id is not null").groupBy("shingle_set").agg(
         F.min(F.struct("doc_id", "size", "bands")).alias("first"))
-    sets = materialize(sets.select("shingle_set", "first.*"))
-    links, classes = find_links(docs, sets.select("doc_id", "size", "bands"), similarity)
+    sets = materialize(sets.select("shingle_set", "first.*").coalesce(partitions))
+    links, classes = find_links(docs, sets.select("doc_id", "size", "bands"), similarity, partitions)
     linked = links.select(F.explode(F.array("left", "right")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
     of_set = sets.select("shingle_set", "doc_id").join(classes, "doc_id", "left").join(linked, "doc_id", "left").select(
         "shingle_set", F.coalesce("label", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from leadledger.llm import near
+from leadledger.operators import graph
 
 
 def shingles(text):
@@ -47,3 +48,30 @@ def test_families_with_near_and_distant_copies(spark, pool):
     expected = classes_by_all_pairs(texts)
     assert 10 < len(set(expected)) < len(texts)
     assert {row.doc_id: row.class_id for row in found} == dict(enumerate(expected))
+
+
+def test_few_documents_stay_in_few_partitions(spark, monkeypatch):
+    """Where a session shuffles into many partitions, the steps of the search must not each start as many tasks."""
+    kept, materialize = [], near.materialize
+
+    def noted(df):
+        kept.append(materialize(df))
+        return kept[-1]
+
+    for module in (near, graph):
+        monkeypatch.setattr(module, "materialize", noted)
+    settings = {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(150)]
+    texts = [" ".join(edited(rng, original, changes, 10 ** 9)) for changes in (0, 1, 2, 3, 100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = near.near_duplicates(docs).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {row.doc_id: row.class_id for row in found} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 4}
+    assert len(kept) > 10 and {df.rdd.getNumPartitions() for df in kept} <= {0, 1}

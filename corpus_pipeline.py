@@ -43,9 +43,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text."""
-    tokenizer = read_default_tokenizer()
-    coded = decode_ids(encode_texts(docs, tokenizer), tokenizer)
+    """Token ids of every document, and whether they decode to its text.
+
+    The ids are written before they are decoded.  In one pass, every task would need two Python workers at a time, each
+    with the vocabulary and a batch of texts, and an executor would keep them all for its later tasks."""
+    tokenizer, folder = read_default_tokenizer(), work_dir(spark, "token-ids")
+    encode_texts(docs, tokenizer).write.parquet(folder)
+    coded = decode_ids(spark.read.parquet(folder), tokenizer)
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("decodes_exactly"))
 
